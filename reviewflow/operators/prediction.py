@@ -1,9 +1,12 @@
-"""Rating prediction with alternating least squares over stored ratings.
+"""Rating prediction: a shrunk bias baseline plus alternating least squares.
 
-Reviewer and movie codes are numbered with a distributed ``zipWithIndex`` over
-their distinct values, so no dictionary of codes is built on the driver. A
-review whose reviewer or movie was never seen gets the movie's mean rating,
-else the overall mean, so every arriving review gets a prediction.
+The baseline is the overall mean plus a movie bias and a reviewer bias, each
+shrunk towards zero by ``shrink`` pseudo-reviews, so a movie or reviewer with
+few ratings stays near the mean. ALS then learns reviewer and movie factors of
+what the baseline leaves over. Reviewer and movie codes are numbered with a
+distributed ``zipWithIndex`` over their distinct values, so no dictionary of
+codes is built on the driver. Unseen reviewers or movies fall back to the
+parts of the baseline that are known, so every review gets a prediction.
 """
 
 from __future__ import annotations
@@ -22,13 +25,30 @@ def number_values(spark: SparkSession, values: DataFrame, name: str) -> DataFram
     return spark.createDataFrame(indexed, schema)
 
 
-def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 10, max_iter: int = 10,
-                     reg: float = 0.1, seed: int = 42):
-    """Fit reviewer and movie factors; returns (model, reviewer index, movie index, means)."""
+def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 8, max_iter: int = 10,
+                     reg: float = 0.5, shrink: float = 5.0, seed: int = 42):
+    """Fit the baseline and the factors; returns the parts ``predict_ratings`` needs."""
+    mu = ratings.agg(F.avg("overall")).first()[0]
+    movie_bias = ratings.groupBy("asin").agg(
+        (F.sum(F.col("overall") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(shrink))).alias("b_movie")
+    )
+    with_movie = ratings.join(movie_bias, "asin")
+    reviewer_bias = with_movie.groupBy("reviewerID").agg(
+        (F.sum(F.col("overall") - F.lit(mu) - F.col("b_movie")) / (F.count(F.lit(1)) + F.lit(shrink))).alias(
+            "b_reviewer"
+        )
+    )
     reviewers = number_values(spark, ratings.select("reviewerID"), "reviewerID").persist()
     movies = number_values(spark, ratings.select("asin"), "asin").persist()
-    train = ratings.join(reviewers, "reviewerID").join(movies, "asin").select(
-        "reviewerID_ix", "asin_ix", F.col("overall").cast("float").alias("overall")
+    residual = (
+        with_movie.join(reviewer_bias, "reviewerID")
+        .join(reviewers, "reviewerID")
+        .join(movies, "asin")
+        .select(
+            "reviewerID_ix",
+            "asin_ix",
+            (F.col("overall") - F.lit(mu) - F.col("b_movie") - F.col("b_reviewer")).cast("float").alias("residual"),
+        )
     )
     als = ALS(
         rank=rank,
@@ -36,28 +56,30 @@ def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 10, ma
         regParam=reg,
         userCol="reviewerID_ix",
         itemCol="asin_ix",
-        ratingCol="overall",
+        ratingCol="residual",
         coldStartStrategy="nan",
-        nonnegative=False,
         seed=seed,
         checkpointInterval=5,
     )
-    model = als.fit(train)
-    movie_means = ratings.groupBy("asin").agg(F.avg("overall").alias("movie_mean"))
-    overall_mean = ratings.agg(F.avg("overall")).first()[0]
-    return model, reviewers, movies, movie_means, overall_mean
+    model = als.fit(residual)
+    return {"model": model, "mu": mu, "movie_bias": movie_bias, "reviewer_bias": reviewer_bias,
+            "reviewers": reviewers, "movies": movies}
 
 
 def predict_ratings(fitted, reviews: DataFrame) -> DataFrame:
     """Predicted rating of each review (``id, reviewerID, asin, overall``)."""
-    model, reviewers, movies, movie_means, overall_mean = fitted
-    keyed = reviews.join(reviewers, "reviewerID", "left").join(movies, "asin", "left")
-    scored = model.transform(keyed.fillna(-1, subset=["reviewerID_ix", "asin_ix"]))
-    with_means = scored.join(movie_means, "asin", "left")
-    fallback = F.coalesce(F.col("movie_mean"), F.lit(overall_mean))
-    prediction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), fallback).otherwise(
-        F.col("prediction")
+    keyed = (
+        reviews.join(fitted["reviewers"], "reviewerID", "left")
+        .join(fitted["movies"], "asin", "left")
+        .join(fitted["movie_bias"], "asin", "left")
+        .join(fitted["reviewer_bias"], "reviewerID", "left")
     )
-    return with_means.select(
-        "id", "reviewerID", "asin", "overall", prediction.cast("double").alias("prediction")
+    scored = fitted["model"].transform(keyed.fillna(-1, subset=["reviewerID_ix", "asin_ix"]))
+    factors = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)).otherwise(F.col("prediction"))
+    prediction = (
+        F.lit(fitted["mu"])
+        + F.coalesce(F.col("b_movie"), F.lit(0.0))
+        + F.coalesce(F.col("b_reviewer"), F.lit(0.0))
+        + factors
     )
+    return scored.select("id", "reviewerID", "asin", "overall", prediction.cast("double").alias("prediction"))

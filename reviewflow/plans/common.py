@@ -46,11 +46,13 @@ def month_col(ts: str) -> F.Column:
 
 TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
-JUDGED_CTE = f"""
+def judged_cte(source: str = "review_feed") -> str:
+    """CTEs ``judged`` (every record with a reason) and ``parsed`` (valid ones) over ``source``."""
+    return f"""
 split_feed AS (
   SELECT topic, "partition", "offset", decode(value) AS raw,
          string_split(regexp_replace(decode(value), ',+$', ''), ',') AS f
-  FROM review_feed
+  FROM {source}
 ),
 fields AS (
   SELECT topic, "partition", "offset", raw, f,
@@ -77,13 +79,23 @@ parsed AS (
   FROM judged WHERE reason IS NULL
 )"""
 
-DEDUP_CTE = JUDGED_CTE + """,
+
+JUDGED_CTE = judged_cte()
+
+
+def dedup_cte(source: str = "review_feed") -> str:
+    return judged_cte(source) + """,
 dedup AS (
   SELECT reviewerID, asin, unixReviewTime, max(overall) AS overall
   FROM parsed GROUP BY ALL
 )"""
 
-LATEST_CTE = DEDUP_CTE + """,
+
+DEDUP_CTE = dedup_cte()
+
+
+def latest_cte(source: str = "review_feed") -> str:
+    return dedup_cte(source) + """,
 ranked AS (
   SELECT reviewerID || asin AS id, reviewerID, asin, unixReviewTime, overall,
          row_number() OVER (PARTITION BY reviewerID || asin
@@ -95,6 +107,9 @@ latest AS (
   FROM ranked WHERE rn = 1
 )"""
 
+
+LATEST_CTE = latest_cte()
+
 CATALOG_ONE_CTE = """
 catalog_one AS (
   SELECT asin, title, description, imUrl, price FROM (
@@ -106,13 +121,42 @@ catalog_one AS (
   WHERE rn = 1
 )"""
 
-BATCH_CTE = LATEST_CTE + "," + CATALOG_ONE_CTE + """,
+def batch_cte(source: str = "review_feed") -> str:
+    return latest_cte(source) + "," + CATALOG_ONE_CTE + """,
 batch AS (
   SELECT l.id, l.asin, l.reviewerID, l.reviewDateTime, l.overall,
          c.price, c.description, c.imUrl, c.title
   FROM latest l LEFT JOIN catalog_one c ON l.asin = c.asin
 )"""
 
+
+BATCH_CTE = batch_cte()
+
+
+def current_after_cte(source: str = "review_feed") -> str:
+    """CTE ``current`` : stored rows and the feed batch merged per id by review time."""
+    return batch_cte(source) + """,
+merged AS (
+  SELECT *, row_number() OVER (PARTITION BY id
+           ORDER BY reviewDateTime DESC, overall DESC, reviewerID DESC, src DESC) AS rn
+  FROM (SELECT *, 0 AS src FROM review_store UNION ALL BY NAME SELECT *, 1 AS src FROM batch)
+),
+current AS (
+  SELECT id, asin, reviewerID, reviewDateTime, overall, price, description, imUrl, title
+  FROM merged WHERE rn = 1
+)"""
+
+
+RESUMED_FEED = """
+resume AS (
+  SELECT topic, "partition", max(until_offset) AS resume_offset
+  FROM offset_commits WHERE group_id = 'review-loader' GROUP BY ALL
+),
+resumed_feed AS (
+  SELECT f.* FROM review_feed f LEFT JOIN resume r ON f.topic = r.topic AND f."partition" = r."partition"
+  WHERE r.resume_offset IS NULL OR f."offset" >= r.resume_offset
+)"""
+
 MONTHLY_CTE = """
 monthly AS (
   SELECT asin, CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) AS month,

@@ -41,6 +41,29 @@ def parse_reviews_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse.parse_reviews_sentinel(tables(spark, base_dir)("review_feed"))
 
 
+PARSE_REVIEWS_SENTINEL_SQL = r"""
+WITH s AS (
+  SELECT topic, "partition", "offset", decode(value) AS raw,
+         string_split(regexp_replace(decode(value), ',+$', ''), ',') AS f
+  FROM review_feed
+),
+t AS (
+  SELECT *, regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS r3 FROM s
+),
+p AS (
+  SELECT *, coalesce(raw IS NOT NULL AND strpos(raw, ',') > 1 AND len(f) >= 4
+                     AND regexp_full_match(r3, '[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[dDfF]?)'),
+                     false) AS ok
+  FROM t
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN ok THEN f[1] ELSE 'NA' END AS reviewerID,
+       CASE WHEN ok THEN f[2] ELSE 'NA' END AS asin,
+       CASE WHEN ok THEN CAST(regexp_replace(r3, '[dDfF]$', '') AS DOUBLE) ELSE 0.0 END AS overall,
+       CASE WHEN ok THEN f[4] ELSE '0000' END AS unixReviewTime
+FROM p"""
+
+
 def topic_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both rating topics as text lines, every record, from the earliest offset."""
     return topic_lines(tables(spark, base_dir)("review_feed"))
@@ -79,6 +102,30 @@ def flexible_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+FLEXIBLE_DATETIME_SQL = r"""
+WITH s AS (
+  SELECT topic, "partition", "offset", string_split(regexp_replace(decode(value), ',+$', ''), ',') AS f
+  FROM review_feed
+),
+r AS (
+  SELECT topic, "partition", "offset", regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS raw
+  FROM s WHERE len(f) >= 4
+)
+SELECT topic, "partition", "offset", raw,
+  CASE
+    WHEN regexp_full_match(raw, '[+-]?\d+') THEN
+      CASE WHEN TRY_CAST(raw AS HUGEINT) BETWEEN -253402300799999 AND 253402300799999
+           THEN make_timestamp(CAST(raw AS BIGINT) * 1000) END
+    WHEN regexp_full_match(raw, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(raw, '%Y/%m/%d %H:%M:%S')
+    WHEN regexp_full_match(raw, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\.\d{3}') THEN try_strptime(raw, '%Y/%m/%d %H:%M:%S.%g')
+    WHEN regexp_full_match(raw, '\d{4}/\d{2}/\d{2}') THEN try_strptime(raw, '%Y/%m/%d')
+    WHEN regexp_full_match(raw, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(raw, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(raw, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}') THEN try_strptime(raw, '%Y-%m-%d %H:%M:%S.%g')
+    WHEN regexp_full_match(raw, '\d{4}-\d{2}-\d{2}') THEN try_strptime(raw, '%Y-%m-%d')
+  END AS parsed
+FROM r"""
+
+
 def feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of a batch before the join and sink."""
     return audit.feed_counts(tables(spark, base_dir)("review_feed"))

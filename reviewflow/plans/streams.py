@@ -15,7 +15,15 @@ from reviewflow.operators import ratings
 from reviewflow.operators.audit import records_from, resume_offsets
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.operators.parse import parse_reviews
-from reviewflow.plans.common import REPORT_MONTH, tables
+from reviewflow.plans.common import (
+    CATALOG_ONE_CTE,
+    REPORT_MONTH,
+    RESUMED_FEED,
+    current_after_cte,
+    dedup_cte,
+    tables,
+)
+from reviewflow.plans.files import FILE_JUDGED_CTE
 from reviewflow.plans.answers import with_titles
 from reviewflow.schemas import FILE_LINE
 from reviewflow.session import new_work_dir
@@ -52,12 +60,18 @@ def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
+STREAM_INGEST_SQL = "WITH " + current_after_cte() + " SELECT * FROM current"
+
+
 def stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resume the stopped loader group from its committed offsets; returns the final table."""
     table, _ = _run_ingest(spark, base_dir, "stream_restart", resume_group=LOADER_GROUP)
     return table.read()
 
 
+STREAM_RESTART_SQL = "WITH " + RESUMED_FEED + "," + current_after_cte("resumed_feed") + " SELECT * FROM current"
+
+
 def stream_batch_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offset range of every topic partition in every micro-batch of an ingest run."""
     _, ingest = _run_ingest(spark, base_dir, "stream_batch_offsets")
@@ -75,6 +89,9 @@ def stream_rate_limit(spark: SparkSession, base_dir: str, max_files_per_trigger:
     return table.read()
 
 
+STREAM_RATE_LIMIT_SQL = STREAM_INGEST_SQL
+
+
 def current_top_movies(spark: SparkSession, base_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """Top 5 movies of ``month`` on the table the ingest job produces, with titles."""
     table, _ = _run_ingest(spark, base_dir, "current_top_movies")
@@ -85,6 +102,23 @@ def current_top_movies(spark: SparkSession, base_dir: str, month: str = REPORT_M
     )
 
 
+CURRENT_TOP_MOVIES_SQL = (
+    "WITH "
+    + current_after_cte()
+    + f""",
+m AS (
+  SELECT asin, round(avg(overall), 6) AS avg_rating, count(*) AS n_reviews FROM current
+  WHERE CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) = DATE '{REPORT_MONTH}'
+  GROUP BY ALL
+),
+r AS (
+  SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, n_reviews DESC, asin) AS INTEGER) AS rank, *
+  FROM m QUALIFY rank <= 5
+)
+SELECT r.rank, r.asin, r.avg_rating, r.n_reviews, c.title FROM r LEFT JOIN catalog_one c ON r.asin = c.asin"""
+)
+
+
 def file_backfill(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Backfill the landed rating lines into a month-partitioned review table."""
     t = tables(spark, base_dir)
@@ -108,6 +142,25 @@ def file_backfill(spark: SparkSession, base_dir: str, max_files_per_trigger: int
     return table.read_with_month()
 
 
+FILE_BACKFILL_SQL = (
+    "WITH "
+    + FILE_JUDGED_CTE
+    + ","
+    + CATALOG_ONE_CTE
+    + """,
+ranked AS (
+  SELECT reviewerID || asin AS id, reviewerID, asin, unixReviewTime, overall,
+         row_number() OVER (PARTITION BY reviewerID || asin
+                            ORDER BY unixReviewTime DESC, overall DESC, reviewerID DESC) AS rn
+  FROM judged WHERE reason IS NULL
+)
+SELECT r.id, r.asin, r.reviewerID, to_timestamp(r.unixReviewTime) AS reviewDateTime, r.overall,
+       c.price, c.description, c.imUrl, c.title,
+       CAST(date_trunc('month', to_timestamp(r.unixReviewTime) AT TIME ZONE 'UTC') AS DATE) AS month
+FROM ranked r LEFT JOIN catalog_one c ON r.asin = c.asin WHERE rn = 1"""
+)
+
+
 def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running monthly counts and averages per movie over the streamed topic; final state."""
     work = new_work_dir(spark, "stream_monthly_counts")
@@ -131,6 +184,16 @@ def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return last.select("asin", "month", F.col("u.avg_rating").alias("avg_rating"), F.col("u.n_reviews").alias("n_reviews"))
 
 
+STREAM_MONTHLY_COUNTS_SQL = (
+    "WITH "
+    + dedup_cte()
+    + """
+SELECT asin, CAST(date_trunc('month', to_timestamp(unixReviewTime) AT TIME ZONE 'UTC') AS DATE) AS month,
+       round(avg(overall), 6) AS avg_rating, count(*) AS n_reviews
+FROM dedup GROUP BY ALL"""
+)
+
+
 def stream_dedup_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews of the streamed topic deduplicated within a five-minute watermark on review time."""
     work = new_work_dir(spark, "stream_dedup_watermark")

@@ -105,6 +105,24 @@ def upsert_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.upsert_plan(t("review_store"), enriched_batch(spark, base_dir))
 
 
+UPSERT_PLAN_SQL = (
+    "WITH "
+    + BATCH_CTE
+    + """
+SELECT b.id,
+       CASE WHEN s.id IS NULL THEN 'insert' WHEN len(ch) = 0 THEN 'same' ELSE 'update' END AS action,
+       CASE WHEN s.id IS NULL THEN []::VARCHAR[] ELSE ch END AS changed
+FROM batch b LEFT JOIN review_store s ON b.id = s.id,
+LATERAL (SELECT list_filter([
+    CASE WHEN b.reviewDateTime IS DISTINCT FROM s.reviewDateTime THEN 'reviewDateTime' END,
+    CASE WHEN b.overall IS DISTINCT FROM s.overall THEN 'overall' END,
+    CASE WHEN b.price IS DISTINCT FROM s.price THEN 'price' END,
+    CASE WHEN b.description IS DISTINCT FROM s.description THEN 'description' END,
+    CASE WHEN b.imUrl IS DISTINCT FROM s.imUrl THEN 'imUrl' END,
+    CASE WHEN b.title IS DISTINCT FROM s.title THEN 'title' END], lambda x: x IS NOT NULL) AS ch)"""
+)
+
+
 def contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch rows that would break the target table's NOT NULL, length or key rules."""
     t = tables(spark, base_dir)
@@ -185,3 +203,10 @@ FROM latest l JOIN review_store s ON l.id = s.id WHERE s.reviewDateTime > l.revi
 def topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored reviews as keyless CSV-line topic records (``reviewflow.sinks.topic.publish`` writes them)."""
     return rating_records(tables(spark, base_dir)("review_store"))
+
+
+TOPIC_PUBLISH_SQL = """
+SELECT CAST(NULL AS BLOB) AS key,
+       coalesce(reviewerID, '') || ',' || coalesce(asin, '') || ',' || coalesce(CAST(overall AS VARCHAR), '') || ','
+       || coalesce(CAST(CAST(floor(epoch_us(reviewDateTime) / 1000000) AS BIGINT) AS VARCHAR), '') AS value
+FROM review_store"""

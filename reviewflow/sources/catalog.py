@@ -16,37 +16,33 @@ from reviewflow.schemas import CATALOG_RECORD
 
 CORRUPT = "_corrupt_record"
 
-_PARSE_SCHEMA = T.StructType(
-    CATALOG_RECORD.fields + [T.StructField(CORRUPT, T.StringType())]
-)
+_FILE_SCHEMA = T.StructType(CATALOG_RECORD.fields + [T.StructField(CORRUPT, T.StringType())])
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_no, line`` rows with the full catalog schema.
 
-    Returns ``line_no, line, record, corrupt``; blank lines are dropped.
+    The line is parsed wrapped in brackets, as a JSON array: a line holding one
+    whole object gives exactly one element, while a cut-short record, text
+    after the object or a bad escape makes the array unreadable (NULL), and two
+    objects give two elements. Returns ``line_no, line, record, corrupt``;
+    blank lines are dropped.
     """
     text = F.col("line")
     nonblank = lines.filter(F.regexp_replace(text, r"[\x00-\x20]", "") != "")
-    parsed = F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS)
-    # A whole object starts with '{' and ends with '}' (JSON allows white space
-    # around it); trailing text after a complete object is not a record.
-    whole = F.regexp_replace(text, r"^[\t\n\r ]+|[\t\n\r ]+\z", "").rlike(r"^\{.*\}$")
-    return nonblank.select(
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CATALOG_RECORD), JSON_OPTIONS)
+    return nonblank.select("line_no", "line", parsed.alias("records")).select(
         "line_no",
         "line",
-        parsed.alias("record"),
-    ).withColumn(
-        "corrupt",
-        F.col(f"record.{CORRUPT}").isNotNull() | ~whole | F.col("record").isNull(),
+        F.get(F.col("records"), 0).alias("record"),
+        ((F.coalesce(F.size("records"), F.lit(0)) != 1) | F.get(F.col("records"), 0).isNull()).alias("corrupt"),
     )
 
 
@@ -71,8 +67,9 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     Line-per-record layout: a multi-line reader would keep only the first record.
     """
     return (
-        spark.read.schema(_PARSE_SCHEMA)
+        spark.read.schema(_FILE_SCHEMA)
         .options(**JSON_OPTIONS)
+        .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
     )
 

@@ -84,8 +84,7 @@ def file_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     whole = (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified"),

@@ -43,7 +43,10 @@ class FileBackfill:
             prepared = lines.withColumn("text", strip_bom(F.col("line")))
             judged = judge_records(prepared, value_col="text", keep=["path", "line_no", "line"])
             attempt = f"batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
-            judged.filter(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.parquet(
+            rejects = judged.filter(F.col("reason").isNotNull()).select(
+                "path", "line_no", "line", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
+            )
+            rejects.write.parquet(
                 f"{self.quarantine_path}/{attempt}"
             )
             valid = judged.filter(F.col("reason").isNull()).select(

@@ -33,6 +33,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             return _norm_value(v.item())
