@@ -5,7 +5,9 @@ from reviewflow.functions.lines import (
     java_trim,
     line_fields,
     rating_line_checks,
+    sentinel_fields,
     sentinel_parse,
+    with_rating_fields,
 )
 from reviewflow.functions.times import (
     flexible_datetime,
@@ -20,6 +22,8 @@ __all__ = [
     "java_trim",
     "line_fields",
     "rating_line_checks",
+    "sentinel_fields",
+    "with_rating_fields",
     "sentinel_parse",
     "flexible_datetime",
     "month_start",

@@ -8,7 +8,7 @@ All of it is plain Spark SQL, so parsing stays vectorised and JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest accepted review time: 9999-12-31 23:59:59 UTC in epoch seconds.
@@ -34,26 +34,70 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+# Every character up to U+0020, the set the JVM's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def java_trim(text: Column) -> Column:
-    """Strip characters up to U+0020 from both ends."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    """Strip characters up to U+0020 from both ends (a character-set trim, no regex)."""
+    return F.trim(text, F.lit(CONTROL_AND_SPACE))
 
 
 def line_fields(line: Column) -> Column:
     """Split at every comma after dropping the empty fields at the end."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
+
+
+def with_rating_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """Parse the text column ``line`` and judge it, one projection per step.
+
+    Adds ``reviewerID``, ``asin``, ``overall`` (double), ``unixReviewTime``
+    (bigint) and ``reason``: NULL for a valid line, else the first failing test
+    among ``REASONS``. Splitting and trimming happen once per row; later steps
+    only read the columns earlier steps made.
+    """
+    cols = [*keep, line]
+    split = df.select(*cols, line_fields(F.col(line)).alias("_fields"))
+    fields = split.select(
+        *cols,
+        F.size("_fields").alias("_n"),
+        F.get(F.col("_fields"), 0).alias("reviewerID"),
+        F.get(F.col("_fields"), 1).alias("asin"),
+        java_trim(F.get(F.col("_fields"), 2)).alias("_rating"),
+        java_trim(F.get(F.col("_fields"), 3)).alias("_time"),
+    )
+    typed = fields.select(
+        *cols,
+        "_n",
+        "reviewerID",
+        "asin",
+        F.when(F.col("_rating").rlike(DECIMAL_PATTERN), F.col("_rating").try_cast("double")).alias("overall"),
+        F.when(F.col("_time").rlike(INTEGER_PATTERN), F.col("_time").try_cast("bigint")).alias("unixReviewTime"),
+    )
+    rating = F.col("overall")
+    seconds = F.col("unixReviewTime")
+    reason = (
+        F.when(F.col(line).isNull(), F.lit("null_record"))
+        .when(F.col("_n") < 4, F.lit("too_few_fields"))
+        .when((F.col("reviewerID") == "") | (F.col("asin") == ""), F.lit("empty_key"))
+        .when(rating.isNull() | F.isnan(rating) | (F.abs(rating) == float("inf")), F.lit("bad_rating"))
+        .when(seconds.isNull() | (seconds < 0) | (seconds > MAX_EPOCH_SECONDS), F.lit("bad_time"))
+    )
+    judged = typed.select(*cols, "reviewerID", "asin", "overall", "unixReviewTime", reason.alias("reason"))
+    # Emit the judged fields from a generator: a filter on ``reason`` then stays
+    # above the parse instead of being pushed below it with the parse inlined
+    # into its condition once per reference.
+    out = ["reviewerID", "asin", "overall", "unixReviewTime", "reason"]
+    return judged.select(*cols, F.inline(F.array(F.struct(*out))))
 
 
 def rating_line_checks(line: Column) -> Column:
-    """Parse a line and judge it.
+    """Column form of ``with_rating_fields`` for use inside other expressions.
 
-    Returns a struct of ``reviewerID``, ``asin``, ``overall`` (double),
-    ``unixReviewTime`` (bigint) and ``reason``: NULL for a valid line, else the
-    first failing test among ``REASONS``.
+    Prefer ``with_rating_fields`` on large inputs: as one expression the split
+    is repeated in every branch.
     """
     fields = line_fields(line)
-    reviewer = F.get(fields, 0)
-    asin = F.get(fields, 1)
     rating_text = java_trim(F.get(fields, 2))
     time_text = java_trim(F.get(fields, 3))
     rating = F.when(rating_text.rlike(DECIMAL_PATTERN), rating_text.try_cast("double"))
@@ -61,19 +105,52 @@ def rating_line_checks(line: Column) -> Column:
     reason = (
         F.when(line.isNull(), F.lit("null_record"))
         .when(F.size(fields) < 4, F.lit("too_few_fields"))
-        .when((reviewer == "") | (asin == ""), F.lit("empty_key"))
+        .when((F.get(fields, 0) == "") | (F.get(fields, 1) == ""), F.lit("empty_key"))
         .when(rating.isNull() | F.isnan(rating) | (F.abs(rating) == float("inf")), F.lit("bad_rating"))
         .when(seconds.isNull() | (seconds < 0) | (seconds > MAX_EPOCH_SECONDS), F.lit("bad_time"))
     )
     return F.struct(
-        reviewer.alias("reviewerID"),
-        asin.alias("asin"),
+        F.get(fields, 0).alias("reviewerID"),
+        F.get(fields, 1).alias("asin"),
         rating.alias("overall"),
         seconds.alias("unixReviewTime"),
         reason.alias("reason"),
     )
 
 
+def sentinel_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """Parse ``line`` the way a per-line JVM parser with a placeholder fallback does.
+
+    A line parses when its first comma is not its first character, four fields
+    remain and field 3 reads as a JVM double. Then fields 1, 2 and 4 pass through
+    untouched. Anything else, a NULL line included, gives the placeholder.
+    """
+    split = df.select(*keep, F.col(line).alias("_line"), line_fields(F.col(line)).alias("_fields"))
+    fields = split.select(
+        *keep,
+        "_line",
+        "_fields",
+        java_trim(F.get(F.col("_fields"), 2)).alias("_rating"),
+    )
+    parses = (
+        F.col("_line").isNotNull()
+        & (F.instr(F.col("_line"), ",") > 1)
+        & (F.size("_fields") >= 4)
+        & F.col("_rating").rlike(JVM_DOUBLE_PATTERN)
+    )
+    number = F.regexp_replace(F.col("_rating"), "[dDfF]$", "").try_cast("double")
+    reviewer, asin, overall, time = SENTINEL
+    flagged = fields.select(*keep, "_fields", number.alias("_number"), F.coalesce(parses, F.lit(False)).alias("_ok"))
+    ok = F.col("_ok")
+    return flagged.select(
+        *keep,
+        F.when(ok, F.get(F.col("_fields"), 0)).otherwise(F.lit(reviewer)).alias("reviewerID"),
+        F.when(ok, F.get(F.col("_fields"), 1)).otherwise(F.lit(asin)).alias("asin"),
+        F.when(ok, F.col("_number")).otherwise(F.lit(overall)).alias("overall"),
+        F.when(ok, F.get(F.col("_fields"), 3)).otherwise(F.lit(time)).alias("unixReviewTime"),
+    )
+
+
 def sentinel_parse(line: Column) -> Column:
     """Parse the way a per-line JVM parser with a placeholder fallback does.
 

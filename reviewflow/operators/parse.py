@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewflow.functions.lines import decode_utf8, rating_line_checks, sentinel_parse
+from reviewflow.functions.lines import decode_utf8, sentinel_fields, with_rating_fields
 from reviewflow.functions.times import review_datetime_text, review_id, review_timestamp
 
 POSITION = ["topic", "partition", "offset"]
@@ -21,9 +21,7 @@ def judge_records(records: DataFrame, value_col: str = "value", keep: list[str]
     """Parse each record's line; adds the review fields, ``raw`` and ``reason``."""
     keep = POSITION if keep is None else keep
     raw = decode_utf8(F.col(value_col)) if _is_binary(records, value_col) else F.col(value_col)
-    return records.select(*keep, raw.alias("raw")).select(
-        *keep, "raw", rating_line_checks(F.col("raw")).alias("p")
-    ).select(*keep, "raw", *[F.col(f"p.{c}").alias(c) for c in REVIEW_FIELDS], F.col("p.reason").alias("reason"))
+    return with_rating_fields(records.select(*keep, raw.alias("raw")), "raw", keep)
 
 
 def _is_binary(df: DataFrame, name: str) -> bool:
@@ -44,8 +42,8 @@ def malformed_reviews(records: DataFrame, keep: list[str] | None = None) -> Data
 
 def parse_reviews_sentinel(records: DataFrame) -> DataFrame:
     """Every record yields a review; an unreadable one yields the placeholder."""
-    p = sentinel_parse(decode_utf8(F.col("value")))
-    return records.select(*POSITION, p.alias("p")).select(*POSITION, *[F.col(f"p.{c}").alias(c) for c in REVIEW_FIELDS])
+    lines = records.select(*POSITION, decode_utf8(F.col("value")).alias("raw"))
+    return sentinel_fields(lines, "raw", POSITION)
 
 
 def with_review_keys(reviews: DataFrame, zone: str = "UTC", separator: str = "|") -> DataFrame:
