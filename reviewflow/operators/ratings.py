@@ -222,3 +222,28 @@ def approx_review_count_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
     return agg.select(F.inline(qs), "max_count").select(
         F.col("q").alias("q"), F.col("v").cast("double").alias("value"), "max_count"
     )
+
+
+def reviewer_activity_monthly(reviews: DataFrame) -> DataFrame:
+    """Per month: reviews, reviewers, and how much of the month its busiest reviewer wrote.
+
+    Counted per (month, reviewer) first, so one reviewer active everywhere is
+    combined map-side rather than gathered in one task.
+    """
+    per = reviews.groupBy(month_start(F.col("reviewDateTime")).alias("month"), "reviewerID").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("n_reviews"),
+        F.count(F.lit(1)).alias("n_reviewers"),
+        F.max("n").alias("top_reviewer_reviews"),
+    ).withColumn("top_reviewer_share", F.round(F.col("top_reviewer_reviews") / F.col("n_reviews"), DECIMALS))
+
+
+def rating_distribution_monthly(reviews: DataFrame) -> DataFrame:
+    """Per month and rating value: how many reviews gave it and their share of the month."""
+    per = reviews.groupBy(month_start(F.col("reviewDateTime")).alias("month"), "overall").agg(
+        F.count(F.lit(1)).alias("n_reviews")
+    )
+    month_total = F.sum("n_reviews").over(Window.partitionBy("month"))
+    return per.withColumn("share", F.round(F.col("n_reviews") / month_total, DECIMALS))

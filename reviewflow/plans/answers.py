@@ -274,3 +274,34 @@ def approx_monthly_median_rating(spark: SparkSession, base_dir: str) -> DataFram
 def approx_review_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of reviews per movie, for capacity and skew planning."""
     return ratings.approx_review_count_quantiles(_store(spark, base_dir))
+
+
+def reviewer_activity_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: reviews, distinct reviewers and the busiest reviewer's count and share."""
+    return ratings.reviewer_activity_monthly(_store(spark, base_dir)).select(
+        "month", "n_reviews", "n_reviewers", "top_reviewer_reviews", "top_reviewer_share"
+    )
+
+
+REVIEWER_ACTIVITY_MONTHLY_SQL = """
+WITH per AS (
+  SELECT CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) AS month, reviewerID, count(*) AS n
+  FROM review_store GROUP BY ALL
+)
+SELECT month, sum(n) AS n_reviews, count(*) AS n_reviewers, max(n) AS top_reviewer_reviews,
+       round(max(n) / sum(n), 6) AS top_reviewer_share
+FROM per GROUP BY month"""
+
+
+def rating_distribution_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and rating value: review count and share of the month's reviews."""
+    return ratings.rating_distribution_monthly(_store(spark, base_dir)).select("month", "overall", "n_reviews", "share")
+
+
+RATING_DISTRIBUTION_MONTHLY_SQL = """
+WITH per AS (
+  SELECT CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) AS month, overall, count(*) AS n_reviews
+  FROM review_store GROUP BY ALL
+)
+SELECT month, overall, n_reviews, round(n_reviews / sum(n_reviews) OVER (PARTITION BY month), 6) AS share
+FROM per"""

@@ -54,6 +54,11 @@ def _ensure_table(conn, name: str) -> None:
         stmt.close()
 
 
+def jdbc_append(df: DataFrame, url: str, table: str, props: dict[str, str]) -> None:
+    """Append rows to a table from the executors; failures propagate."""
+    df.write.mode("append").jdbc(url, table, properties=props)
+
+
 def stage_batch(batch: DataFrame, url: str, stage: str, props: dict[str, str]) -> None:
     """Empty the staging table, then load the batch into it from the executors."""
     (

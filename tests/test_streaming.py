@@ -154,3 +154,19 @@ def test_running_counts_continue_after_restart(spark, scratch):
     reviews = dedup_reviews(parse_reviews(topic_records(spark, SEGMENTS[0] + SEGMENTS[1] + SEGMENTS[2])))
     batch = monthly_avg_rating(reviews.withColumn("reviewDateTime", F.timestamp_seconds("unixReviewTime")))
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_union_of_two_subscriptions_keeps_every_record(spark, scratch):
+    from reviewflow.sources.topic import union_streams
+
+    main, replay = os.path.join(scratch, "main"), os.path.join(scratch, "replay")
+    os.makedirs(main)
+    os.makedirs(replay)
+    land(spark, main, 0, SEGMENTS[0])
+    land(spark, replay, 1, SEGMENTS[0])
+    both = union_streams([topic_file_stream(spark, main), topic_file_stream(spark, replay)])
+    q = both.writeStream.format("memory").queryName("both_topics").trigger(**RUN_TO_END).option(
+        "checkpointLocation", os.path.join(scratch, "ck")
+    ).start()
+    q.awaitTermination()
+    assert spark.table("both_topics").count() == 2 * len(SEGMENTS[0])
