@@ -67,7 +67,11 @@ def monthly_avg_rating(reviews: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def month_over_month(reviews: DataFrame) -> DataFrame:
     """Change against the previous calendar month; a gap month gives no row."""
-    m = monthly_sums(reviews)
+    return changes_from_sums(monthly_sums(reviews))
+
+
+def changes_from_sums(m: DataFrame) -> DataFrame:
+    """``month_over_month`` from per-(asin, month) sums already computed."""
     w = Window.partitionBy("asin").orderBy("month")
     prev = m.select(
         "asin",
@@ -147,6 +151,31 @@ def most_improved_movies(reviews: DataFrame, month, k: int = 5) -> DataFrame:
     )
 
 
+def month_answers(reviews: DataFrame, month, k: int = 5) -> DataFrame:
+    """Top, bottom and most improved movies of ``month`` from one aggregation.
+
+    A single scan of the month and the month before feeds all three rankings.
+    Returns ``question, rank, asin, value, n_reviews``.
+    """
+    sums = monthly_sums(in_months(reviews, month, before=1))
+    this = sums.filter(F.col("month") == F.lit(_month(month))).select(
+        "asin", F.round("avg_raw", DECIMALS).alias("avg_rating"), "n_reviews"
+    )
+    improved = changes_from_sums(sums).filter(
+        (F.col("month") == F.lit(_month(month))) & (F.col("delta") > 0)
+    )
+    parts = [
+        ("top", top_k(this, top_order(), k), "avg_rating"),
+        ("bottom", top_k(this, bottom_order(), k), "avg_rating"),
+        ("improved", top_k(improved, improved_order(), k), "delta"),
+    ]
+    out = None
+    for question, ranked, value in parts:
+        rows = ranked.select(F.lit(question).alias("question"), "rank", "asin", F.col(value).alias("value"), "n_reviews")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def top_movies_every_month(reviews: DataFrame, k: int = 5, min_reviews: int = 1) -> DataFrame:
     m = monthly_avg_rating(reviews).filter(F.col("n_reviews") >= min_reviews)
     return rank_per_month(m, top_order(), k).select("month", "rank", "asin", "avg_rating", "n_reviews")

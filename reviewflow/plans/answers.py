@@ -208,17 +208,7 @@ def with_titles(answers: DataFrame, catalog: DataFrame) -> DataFrame:
 def monthly_answers(spark: SparkSession, base_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """Top 5, bottom 5 and the 5 most improved movies of ``month``, with catalog titles."""
     t = tables(spark, base_dir)
-    store = t("review_store")
-    top = ratings.top_movies(store, month).select(
-        F.lit("top").alias("question"), "rank", "asin", F.col("avg_rating").alias("value"), "n_reviews"
-    )
-    bottom = ratings.bottom_movies(store, month).select(
-        F.lit("bottom").alias("question"), "rank", "asin", F.col("avg_rating").alias("value"), "n_reviews"
-    )
-    improved = ratings.most_improved_movies(store, month).select(
-        F.lit("improved").alias("question"), "rank", "asin", F.col("delta").alias("value"), "n_reviews"
-    )
-    answers = top.unionByName(bottom).unionByName(improved)
+    answers = ratings.month_answers(t("review_store"), month)
     return with_titles(answers, t("movie_meta")).select("question", "rank", "asin", "value", "n_reviews", "title")
 
 

@@ -17,9 +17,22 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Adaptive execution settings the jobs rely on: runtime broadcast only after a
+# side has been measured, splitting of skewed join partitions (one movie may
+# hold a large share of all reviews) and right-sized write tasks.
+ADAPTIVE = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+}
+
+
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: review months are UTC calendar months."""
+    """Pin the session time zone (review months are UTC calendar months) and adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    for key, value in ADAPTIVE.items():
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
