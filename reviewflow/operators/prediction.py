@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewflow.session import checkpoint_root
+
 
 def number_values(spark: SparkSession, values: DataFrame, name: str) -> DataFrame:
-    """Give each distinct value of a one-column frame a dense integer index."""
-    distinct = values.distinct()
+    """Give each distinct value of a one-column frame a dense integer index.
+
+    Values are sorted inside each partition so a recomputed partition numbers
+    its values the same way, and the index is checkpointed to the shared
+    checkpoint folder so later stages never recompute it.
+    """
+    distinct = values.distinct().sortWithinPartitions(name)
     schema = T.StructType([T.StructField(name, T.StringType()), T.StructField(f"{name}_ix", T.IntegerType())])
     indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return spark.createDataFrame(indexed, schema)
+    return spark.createDataFrame(indexed, schema).checkpoint()
 
 
 def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 8, max_iter: int = 10,
@@ -38,8 +45,9 @@ def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 8, max
             "b_reviewer"
         )
     )
-    reviewers = number_values(spark, ratings.select("reviewerID"), "reviewerID").persist()
-    movies = number_values(spark, ratings.select("asin"), "asin").persist()
+    checkpoint_root(spark)
+    reviewers = number_values(spark, ratings.select("reviewerID"), "reviewerID")
+    movies = number_values(spark, ratings.select("asin"), "asin")
     residual = (
         with_movie.join(reviewer_bias, "reviewerID")
         .join(reviewers, "reviewerID")

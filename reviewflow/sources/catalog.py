@@ -75,10 +75,11 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog file as numbered lines.
+    """Read a catalog file as 1-based numbered lines.
 
-    Line numbers need a global order, so this is for files already landed as
-    text; ``zipWithIndex``-free numbering keeps the work distributed.
+    File splits are read in order, so numbering lines across partitions with a
+    distributed ``zipWithIndex`` gives each line its position in the file.
     """
-    text = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id() + 1)
-    return text.select("line_no", F.col("value").alias("line"))
+    schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+    numbered = spark.read.text(path).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
+    return spark.createDataFrame(numbered, schema)

@@ -147,3 +147,13 @@ def test_topic_publish_round_trip(spark, small_dir):
     store = store.select("reviewerID", "asin", "overall", F.unix_seconds("reviewDateTime").alias("unixReviewTime"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, store.collect()))
     assert os.path.isdir(small_dir)
+
+
+def test_catalog_file_lines_are_numbered_from_one(spark, scratch):
+    from reviewflow.sources.catalog import read_catalog_lines
+
+    path = os.path.join(scratch, "meta.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("{'asin': 'a'}\n\n{\"asin\": \"b\"}\n")
+    rows = [tuple(r) for r in read_catalog_lines(spark, path).orderBy("line_no").collect()]
+    assert rows == [(1, "{'asin': 'a'}"), (2, ""), (3, '{"asin": "b"}')]

@@ -170,3 +170,18 @@ def test_union_of_two_subscriptions_keeps_every_record(spark, scratch):
     ).start()
     q.awaitTermination()
     assert spark.table("both_topics").count() == 2 * len(SEGMENTS[0])
+
+
+def test_kafka_starting_offsets_from_commits(spark):
+    from reviewflow.operators.audit import resume_offsets
+    from reviewflow.sources.topic import kafka_options, starting_offsets
+
+    commits = spark.createDataFrame(
+        [("review-loader", "movie-ratings", 0, 1, 50), ("review-loader", "movie-ratings", 0, 0, 20),
+         ("review-loader", "movie-ratings", 1, 0, 7), ("other", "movie-ratings", 1, 0, 99)],
+        "group_id string, topic string, partition int, batch_id bigint, until_offset bigint",
+    )
+    offsets = starting_offsets(resume_offsets(commits, "review-loader"), ["movie-ratings", "movie-ratings-replay"])
+    assert offsets == {"movie-ratings": {"0": 50, "1": 7}, "movie-ratings-replay": {"0": -2}}
+    opts = kafka_options("broker:9092", starting_offsets=offsets, max_offsets_per_trigger=1000)
+    assert opts["maxOffsetsPerTrigger"] == "1000" and '"0": 50' in opts["startingOffsets"]
