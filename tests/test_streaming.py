@@ -18,7 +18,7 @@ from reviewflow.sources.topic import topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
 from reviewflow.streaming.counts import monthly_counts
 from reviewflow.streaming.ingest import ReviewIngest, start_ingest, table_sink
-from tests.rows import current_rows, topic_records, ts
+from tests.rows import current_rows, plan_text, topic_records, ts
 
 CATALOG = "asin string, title string, description string, imUrl string, price double"
 RUN_TO_END = {"availableNow": True}
@@ -185,3 +185,24 @@ def test_kafka_starting_offsets_from_commits(spark):
     assert offsets == {"movie-ratings": {"0": 50, "1": 7}, "movie-ratings-replay": {"0": -2}}
     opts = kafka_options("broker:9092", starting_offsets=offsets, max_offsets_per_trigger=1000)
     assert opts["maxOffsetsPerTrigger"] == "1000" and '"0": 50' in opts["startingOffsets"]
+
+
+def test_month_range_read_prunes_but_sees_moved_reviews(spark, scratch):
+    import datetime as dt
+
+    table = CurrentTable(spark, os.path.join(scratch, "table")).create(stored(spark))
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table))
+    # u1 re-rates m1 in October 2013, moving the stored September review; u9's older
+    # January 2000 arrival must not win over the stored 2001 review.
+    ingest(topic_records(spark, ["u1,m1,1.0,1380600000", "u7,m7,2.0,1380600000", "u9m,9,1.0,946684800"]), 0)
+    ingest(topic_records(spark, ["u9,m9,4.0,946684800"]), 1)
+    whole = table.read_with_month()
+    ranges = [("2013-09-01", "2013-09-01"), ("2013-10-01", "2013-10-01"), ("2001-01-01", "2013-12-01"),
+              ("2000-01-01", "2000-01-01")]
+    for first, last in ranges:
+        got = sorted(map(tuple, table.read(first, last).collect()))
+        lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+        want = sorted(tuple(r)[:-1] for r in whole.collect() if lo <= r["month"] <= hi)
+        assert got == want
+    plan = plan_text(table.read("2013-09-01", "2013-09-01"))
+    assert "PartitionFilters: [isnotnull(month" in plan
