@@ -28,7 +28,8 @@ from reviewflow.plans.answers import with_titles
 from reviewflow.schemas import FILE_LINE
 from reviewflow.session import new_work_dir
 from reviewflow.sinks.current_table import CurrentTable
-from reviewflow.sources.topic import topic_file_stream, _exact_glob
+from reviewflow.sinks.topic import land_topic
+from reviewflow.sources.topic import _exact_glob, read_topic, topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
 from reviewflow.streaming.counts import monthly_counts
 from reviewflow.streaming.dedup import dedup_within_watermark
@@ -39,13 +40,18 @@ RUN_TO_END = {"availableNow": True}
 
 
 def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group: str | None = None,
-                max_files_per_trigger: int | None = 1) -> tuple[CurrentTable, ReviewIngest]:
+                max_files_per_trigger: int | None = 1,
+                records_per_batch: int | None = None) -> tuple[CurrentTable, ReviewIngest]:
     t = tables(spark, base_dir)
     work = new_work_dir(spark, purpose)
     table = CurrentTable(spark, f"{work}/table").create(t("review_store"))
     catalog = catalog_one_per_asin(t("movie_meta"))
     ingest = ReviewIngest(spark, work, catalog, table_sink(table))
-    records = topic_file_stream(spark, table_path(base_dir, "review_feed"), max_files_per_trigger)
+    source = table_path(base_dir, "review_feed")
+    if records_per_batch is not None:
+        source = land_topic(read_topic(spark, source), f"{work}/segments", records_per_batch)
+        max_files_per_trigger = 1
+    records = topic_file_stream(spark, source, max_files_per_trigger)
     if resume_group is not None:
         records = records_from(records, resume_offsets(t("offset_commits"), resume_group))
     query = start_ingest(records, ingest, f"{work}/checkpoint", RUN_TO_END)
@@ -72,20 +78,26 @@ def stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAM_RESTART_SQL = "WITH " + RESUMED_FEED + "," + current_after_cte("resumed_feed") + " SELECT * FROM current"
 
 
-def stream_batch_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Offset range of every topic partition in every micro-batch of an ingest run."""
-    _, ingest = _run_ingest(spark, base_dir, "stream_batch_offsets")
+# Records per micro-batch when ingesting with a fixed cap.
+BATCH_CAP = 50_000
+
+
+def stream_batch_offsets(spark: SparkSession, base_dir: str, records_per_batch: int = BATCH_CAP) -> DataFrame:
+    """Offset range of every topic partition in every micro-batch of a capped ingest run."""
+    _, ingest = _run_ingest(spark, base_dir, "stream_batch_offsets", records_per_batch=records_per_batch)
     return ingest.read_commits().select(
         "batch_id", "topic", "partition", "from_offset", "until_offset", "records"
     )
 
 
-def stream_rate_limit(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Ingest with a fixed cap per micro-batch (files here, ``maxOffsetsPerTrigger`` on Kafka).
+def stream_rate_limit(spark: SparkSession, base_dir: str, records_per_batch: int = BATCH_CAP) -> DataFrame:
+    """Ingest with a fixed cap of records per micro-batch; returns the final current table.
 
-    Returns the final table with the batch that last wrote each row.
+    The topic is archived into segments of at most ``records_per_batch``
+    records and streamed one segment per trigger; on Kafka the same cap is the
+    source's ``maxOffsetsPerTrigger``. The cap changes batching, not the result.
     """
-    table, ingest = _run_ingest(spark, base_dir, "stream_rate_limit", max_files_per_trigger=max_files_per_trigger)
+    table, _ = _run_ingest(spark, base_dir, "stream_rate_limit", records_per_batch=records_per_batch)
     return table.read()
 
 

@@ -206,3 +206,14 @@ def test_month_range_read_prunes_but_sees_moved_reviews(spark, scratch):
         assert got == want
     plan = plan_text(table.read("2013-09-01", "2013-09-01"))
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_capped_ingest_equals_uncapped(spark, small_dir):
+    from reviewflow.plans import streams
+
+    capped = streams.stream_rate_limit(spark, small_dir, records_per_batch=700)
+    whole = streams.stream_ingest(spark, small_dir)
+    assert sorted(map(tuple, capped.collect())) == sorted(map(tuple, whole.collect()))
+    log = streams.stream_batch_offsets(spark, small_dir, records_per_batch=700)
+    per_batch = log.groupBy("batch_id").sum("records").collect()
+    assert len(per_batch) > 1 and all(r[1] <= 700 for r in per_batch)
