@@ -173,3 +173,26 @@ def test_any_split_into_batches_gives_the_one_batch_result(spark, rows, cut):
     first, second = rows[:cut], rows[cut:]
     split = merge.merge_by_review_time(merge.merge_by_review_time(empty, batch(first)), batch(second))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_consumer_lag_blocks_match_direct_count(spark):
+    from reviewflow.operators.audit import consumer_lag
+
+    # Made-up commit log and topic positions, with gaps, copies and a group without commits.
+    offsets = [0, 1, 2, 3, 5, 8, 9, 9, 13, 21, 22, 23]
+    records = spark.createDataFrame(
+        [("t", 0, o, b"x") for o in offsets] + [("t", 1, o, None) for o in range(4)],
+        "topic string, partition int, offset bigint, value binary",
+    )
+    commits = spark.createDataFrame(
+        [("g1", "t", 0, 0, 9), ("g1", "t", 0, 1, 6), ("g2", "t", 1, 0, 2), ("g3", "t", 0, 0, 30)],
+        "group_id string, topic string, partition int, batch_id bigint, until_offset bigint",
+    )
+    for block in [1, 4, 7, 1 << 20]:
+        got = {(r["group_id"], r["partition"]): (r["committed"], r["end_offset"], r["pending"])
+               for r in consumer_lag(commits, records, block=block).collect()}
+        distinct = {0: sorted(set(offsets)), 1: [0, 1, 2, 3]}
+        for (g, p), (committed, end, pending) in got.items():
+            assert end == max(distinct[p]) + 1
+            assert pending == len([o for o in distinct[p] if committed is None or o >= committed])
+        assert len(got) == 6
