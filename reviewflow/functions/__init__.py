@@ -4,9 +4,7 @@ from reviewflow.functions.lines import (
     decode_utf8,
     java_trim,
     line_fields,
-    rating_line_checks,
     sentinel_fields,
-    sentinel_parse,
     with_rating_fields,
 )
 from reviewflow.functions.times import (
@@ -21,10 +19,8 @@ __all__ = [
     "decode_utf8",
     "java_trim",
     "line_fields",
-    "rating_line_checks",
     "sentinel_fields",
     "with_rating_fields",
-    "sentinel_parse",
     "flexible_datetime",
     "month_start",
     "review_datetime_text",

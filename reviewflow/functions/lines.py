@@ -86,38 +86,11 @@ def with_rating_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
     judged = typed.select(*cols, "reviewerID", "asin", "overall", "unixReviewTime", reason.alias("reason"))
     # Emit the judged fields from a generator: a filter on ``reason`` then stays
     # above the parse instead of being pushed below it with the parse inlined
-    # into its condition once per reference.
+    # into its condition once per use.
     out = ["reviewerID", "asin", "overall", "unixReviewTime", "reason"]
     return judged.select(*cols, F.inline(F.array(F.struct(*out))))
 
 
-def rating_line_checks(line: Column) -> Column:
-    """Column form of ``with_rating_fields`` for use inside other expressions.
-
-    Prefer ``with_rating_fields`` on large inputs: as one expression the split
-    is repeated in every branch.
-    """
-    fields = line_fields(line)
-    rating_text = java_trim(F.get(fields, 2))
-    time_text = java_trim(F.get(fields, 3))
-    rating = F.when(rating_text.rlike(DECIMAL_PATTERN), rating_text.try_cast("double"))
-    seconds = F.when(time_text.rlike(INTEGER_PATTERN), time_text.try_cast("bigint"))
-    reason = (
-        F.when(line.isNull(), F.lit("null_record"))
-        .when(F.size(fields) < 4, F.lit("too_few_fields"))
-        .when((F.get(fields, 0) == "") | (F.get(fields, 1) == ""), F.lit("empty_key"))
-        .when(rating.isNull() | F.isnan(rating) | (F.abs(rating) == float("inf")), F.lit("bad_rating"))
-        .when(seconds.isNull() | (seconds < 0) | (seconds > MAX_EPOCH_SECONDS), F.lit("bad_time"))
-    )
-    return F.struct(
-        F.get(fields, 0).alias("reviewerID"),
-        F.get(fields, 1).alias("asin"),
-        rating.alias("overall"),
-        seconds.alias("unixReviewTime"),
-        reason.alias("reason"),
-    )
-
-
 def sentinel_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
     """Parse ``line`` the way a per-line JVM parser with a placeholder fallback does.
 
@@ -149,28 +122,3 @@ def sentinel_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
         F.when(ok, F.col("_number")).otherwise(F.lit(overall)).alias("overall"),
         F.when(ok, F.get(F.col("_fields"), 3)).otherwise(F.lit(time)).alias("unixReviewTime"),
     )
-
-
-def sentinel_parse(line: Column) -> Column:
-    """Parse the way a per-line JVM parser with a placeholder fallback does.
-
-    A line parses when its first comma is not its first character, four fields
-    remain and field 3 reads as a JVM double. Then fields 1, 2 and 4 pass through
-    untouched. Anything else, a NULL line included, gives the placeholder.
-    """
-    fields = line_fields(line)
-    rating_text = java_trim(F.get(fields, 2))
-    parses = (
-        line.isNotNull()
-        & (F.instr(line, ",") > 1)
-        & (F.size(fields) >= 4)
-        & rating_text.rlike(JVM_DOUBLE_PATTERN)
-    )
-    number = F.regexp_replace(rating_text, "[dDfF]$", "").try_cast("double")
-    reviewer, asin, overall, time = SENTINEL
-    return F.struct(
-        F.when(parses, F.get(fields, 0)).otherwise(F.lit(reviewer)).alias("reviewerID"),
-        F.when(parses, F.get(fields, 1)).otherwise(F.lit(asin)).alias("asin"),
-        F.when(parses, number).otherwise(F.lit(overall)).alias("overall"),
-        F.when(parses, F.get(fields, 3)).otherwise(F.lit(time)).alias("unixReviewTime"),
-    )

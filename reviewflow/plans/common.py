@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and the SQL fragments their reference queries reuse."""
+"""Inputs shared by the jobs, and the SQL fragments their result queries reuse."""
 
 from __future__ import annotations
 

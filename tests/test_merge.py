@@ -13,6 +13,7 @@ from reviewflow.operators.dedup import dedup_reviews, latest_review
 from reviewflow.schemas import CURRENT_COLUMNS
 from tests.rows import current_rows, ts
 
+# Rows in these tests are made up.
 REVIEW = "reviewerID string, asin string, overall double, unixReviewTime bigint"
 CATALOG = "asin string, title string, description string, imUrl string, price double"
 

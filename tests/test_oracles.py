@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with result SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -23,19 +23,19 @@ def _cases():
 CASES = list(_cases())
 
 
-def test_every_reference_query_has_a_job():
+def test_every_result_query_has_a_job():
     assert len(CASES) >= 45
 
 
 @pytest.mark.parametrize("module,attr,name", CASES)
-def test_matches_reference_sql_small(spark, small_dir, module, attr, name):
+def test_matches_result_sql_small(spark, small_dir, module, attr, name):
     result = getattr(module, name)(spark, small_dir).toPandas()
     expected = duckdb_frame(small_dir, getattr(module, attr))
     assert bag_diff(result, expected) is None
 
 
 @pytest.mark.parametrize("module,attr,name", [c for c in CASES if c.values[1] not in STREAMING])
-def test_matches_reference_sql_odd_rows(spark, odd_dir, module, attr, name):
+def test_matches_result_sql_odd_rows(spark, odd_dir, module, attr, name):
     result = getattr(module, name)(spark, odd_dir).toPandas()
     expected = duckdb_frame(odd_dir, getattr(module, attr))
     assert bag_diff(result, expected) is None

@@ -5,6 +5,7 @@ import pytest
 from reviewflow.operators.parse import judge_records, malformed_reviews, parse_reviews, parse_reviews_sentinel
 from tests.rows import plan_text, topic_records
 
+# Made-up rating lines for the tests, many deliberately malformed.
 # (line, reason in quarantine mode, placeholder row or None when the sentinel parser keeps the fields)
 CASES = [
     ("u1,m1,5.0,1378425600", None, None),

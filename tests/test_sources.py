@@ -47,6 +47,7 @@ def brute_force_csv(rows):
 
 
 def test_delimited_scan_on_made_up_lines(spark):
+    # Made-up file lines for the test, some deliberately malformed.
     rows = [
         ("f", 1, "u1,m1,5.0,1378425600"),
         ("f", 2, '"u,1",m1, 4.0 ,1378425600'),
@@ -107,6 +108,7 @@ def test_catalog_lines_against_python_parser(spark, small_dir):
             assert (got["salesRank"] or None) == (parsed.get("salesRank") or None)
 
 
+# Made-up catalog lines for the test, most deliberately corrupt.
 @pytest.mark.parametrize(
     "line,ok",
     [

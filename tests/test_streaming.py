@@ -23,6 +23,7 @@ from tests.rows import current_rows, plan_text, topic_records, ts
 CATALOG = "asin string, title string, description string, imUrl string, price double"
 RUN_TO_END = {"availableNow": True}
 
+# Made-up topic lines for the tests, some deliberately malformed.
 SEGMENTS = [
     ["u1,m1,5.0,1378425600", "u2,m1,4.0,1378425600", "bad line", "u1,m2,3.0,1370000000"],
     ["u1,m1,2.0,1378425600", "u1,m1,1.0,1380000000", None, "u3,m3,5.0,1000000000"],
