@@ -41,11 +41,16 @@ def delimited_scan(lines: DataFrame) -> DataFrame:
     ``lines`` has ``path, line_no, line``. A field wrapped in double quotes may
     hold commas; a missing or empty field is NULL; a field that does not convert
     is NULL while the others keep their values; fields past the fourth are
-    ignored. Lines empty after removing a carriage return give no row.
+    ignored. Lines empty after removing a carriage return give no row. A
+    byte-order mark is removed only before a file's first field (line 1).
     """
-    text = F.regexp_replace(strip_bom(F.col("line")), r"\r\z", "")
+    first = F.col("line_no") == 1
+    text = F.regexp_replace(F.when(first, strip_bom(F.col("line"))).otherwise(F.col("line")), r"\r\z", "")
+    # The CSV parser drops one byte-order mark at the start of any line it reads;
+    # on later lines the mark is data, so it is doubled to survive that step.
+    csv_text = F.when(~first & text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
     raw = T_STRING_FIELDS
-    parsed = F.from_csv(text, raw, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    parsed = F.from_csv(csv_text, raw, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     out = lines.select("path", "line_no", text.alias("_text"), parsed.alias("f")).filter(
         F.col("_text") != ""
     )

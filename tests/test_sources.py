@@ -35,7 +35,7 @@ def _typed(text, kind):
 def brute_force_csv(rows):
     out = []
     for path, line_no, line in rows:
-        text = line[1:] if line.startswith("﻿") else line
+        text = line[1:] if line.startswith("﻿") and line_no == 1 else line
         text = text[:-1] if text.endswith("\r") else text
         if text == "":
             continue
@@ -55,6 +55,7 @@ def test_delimited_scan_on_made_up_lines(spark):
         ("f", 4, "u1,,five,soon,extra"),
         ("f", 5, "\r"),
         ("f", 6, "﻿u2,m2,3,12\r"),
+        ("g", 1, "﻿u2,m2,3,12\r"),
         ("f", 7, "u3"),
     ]
     df = spark.createDataFrame(rows, "path string, line_no bigint, line string")
