@@ -4,7 +4,7 @@ The baseline is the overall mean plus a movie bias and a reviewer bias, each
 shrunk towards zero by ``shrink`` pseudo-reviews, so a movie or reviewer with
 few ratings stays near the mean. ALS then learns reviewer and movie factors of
 what the baseline leaves over. Reviewer and movie codes are numbered with a
-distributed ``zipWithIndex`` over their distinct values, so no dictionary of
+JVM-side global row index over their distinct values, so no dictionary of
 codes is built on the driver. Unseen reviewers or movies fall back to the
 parts of the baseline that are known, so every review gets a prediction.
 """
@@ -14,22 +14,21 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from reviewflow.operators.numbering import with_row_index
 from reviewflow.session import checkpoint_root
 
 
 def number_values(spark: SparkSession, values: DataFrame, name: str) -> DataFrame:
     """Give each distinct value of a one-column frame a dense integer index.
 
-    Values are sorted inside each partition so a recomputed partition numbers
-    its values the same way, and the index is checkpointed to the shared
-    checkpoint folder so later stages never recompute it.
+    The distinct values are checkpointed to the shared checkpoint folder first,
+    which fixes their partition layout, then numbered JVM-side; the index is
+    checkpointed too, so later stages never recompute it.
     """
-    distinct = values.distinct().sortWithinPartitions(name)
-    schema = T.StructType([T.StructField(name, T.StringType()), T.StructField(f"{name}_ix", T.IntegerType())])
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return spark.createDataFrame(indexed, schema).checkpoint()
+    distinct = values.distinct().sortWithinPartitions(name).checkpoint()
+    indexed = with_row_index(distinct, f"{name}_ix")
+    return indexed.select(name, F.col(f"{name}_ix").cast("int").alias(f"{name}_ix")).checkpoint()
 
 
 def fit_rating_model(spark: SparkSession, ratings: DataFrame, rank: int = 8, max_iter: int = 10,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewflow.operators.numbering import with_row_index
 from reviewflow.schemas import CATALOG_RECORD
 
 CORRUPT = "_corrupt_record"
@@ -77,9 +78,8 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog file as 1-based numbered lines.
 
-    File splits are read in order, so numbering lines across partitions with a
-    distributed ``zipWithIndex`` gives each line its position in the file.
+    File splits are read in file order, so a global row index over the read
+    gives each line its position in the file.
     """
-    schema = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
-    numbered = spark.read.text(path).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(numbered, schema)
+    numbered = with_row_index(spark.read.text(path), "_ix")
+    return numbered.select((F.col("_ix") + 1).alias("line_no"), F.col("value").alias("line"))

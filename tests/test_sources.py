@@ -160,3 +160,12 @@ def test_catalog_file_lines_are_numbered_from_one(spark, scratch):
         f.write("{'asin': 'a'}\n\n{\"asin\": \"b\"}\n")
     rows = [tuple(r) for r in read_catalog_lines(spark, path).orderBy("line_no").collect()]
     assert rows == [(1, "{'asin': 'a'}"), (2, ""), (3, '{"asin": "b"}')]
+
+
+def test_row_index_is_dense_and_ordered(spark):
+    from reviewflow.operators.numbering import with_row_index
+
+    df = spark.range(0, 1000, 1, numPartitions=7).withColumnRenamed("id", "v")
+    rows = with_row_index(df, "ix").collect()
+    assert sorted(r["ix"] for r in rows) == list(range(1000))
+    assert all(r["ix"] == r["v"] for r in rows)
