@@ -44,7 +44,7 @@ def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group:
                 records_per_batch: int | None = None) -> tuple[CurrentTable, ReviewIngest]:
     t = tables(spark, base_dir)
     work = new_work_dir(spark, purpose)
-    table = CurrentTable(spark, f"{work}/table").create(t("review_store"))
+    table = CurrentTable(spark, f"{work}/table", stored_path=table_path(base_dir, "review_store"))
     catalog = catalog_one_per_asin(t("movie_meta"))
     ingest = ReviewIngest(spark, work, catalog, table_sink(table))
     source = table_path(base_dir, "review_feed")

@@ -218,3 +218,18 @@ def test_capped_ingest_equals_uncapped(spark, small_dir):
     log = streams.stream_batch_offsets(spark, small_dir, records_per_batch=700)
     per_batch = log.groupBy("batch_id").sum("records").collect()
     assert len(per_batch) > 1 and all(r[1] <= 700 for r in per_batch)
+
+
+def test_stored_table_used_in_place(spark, scratch):
+    stored_path = os.path.join(scratch, "stored")
+    stored(spark).write.parquet(stored_path)
+    in_place = CurrentTable(spark, os.path.join(scratch, "t1"), stored_path=stored_path)
+    copied = CurrentTable(spark, os.path.join(scratch, "t2")).create(stored(spark))
+    for table in (in_place, copied):
+        ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table))(
+            topic_records(spark, SEGMENTS[0] + SEGMENTS[1]), 0
+        )
+    assert sorted(map(tuple, in_place.read().collect())) == sorted(map(tuple, copied.read().collect()))
+    a = sorted(map(tuple, in_place.read("2013-09-01", "2013-09-01").collect()))
+    assert a == sorted(map(tuple, copied.read("2013-09-01", "2013-09-01").collect())) and a
+    assert not os.path.exists(os.path.join(scratch, "t1", "base"))
