@@ -276,3 +276,26 @@ def rating_distribution_monthly(reviews: DataFrame) -> DataFrame:
     )
     month_total = F.sum("n_reviews").over(Window.partitionBy("month"))
     return per.withColumn("share", F.round(F.col("n_reviews") / month_total, DECIMALS))
+
+
+def movie_rating_trend(reviews: DataFrame, min_months: int = 3) -> DataFrame:
+    """Per movie, the least-squares slope of its monthly average rating, in rating points per year.
+
+    Months are numbered on a calendar axis, so gap months stretch the axis
+    rather than being skipped. Only movies with at least ``min_months``
+    reviewed months get a slope. One aggregation over the per-(asin, month)
+    rows; a hot movie contributes a few hundred monthly rows at most.
+    """
+    m = monthly_sums(reviews)
+    x = (F.year("month") * 12 + F.month("month")).cast("double") / F.lit(12.0)
+    per = m.select("asin", x.alias("x"), "avg_raw", "n_reviews")
+    return (
+        per.groupBy("asin")
+        .agg(
+            F.count(F.lit(1)).alias("n_months"),
+            F.sum("n_reviews").alias("n_reviews"),
+            F.regr_slope(F.col("avg_raw"), F.col("x")).alias("slope"),
+        )
+        .filter(F.col("n_months") >= min_months)
+        .select("asin", "n_months", "n_reviews", F.round("slope", DECIMALS).alias("slope_per_year"))
+    )

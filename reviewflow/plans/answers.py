@@ -295,3 +295,18 @@ WITH per AS (
 )
 SELECT month, overall, n_reviews, round(n_reviews / sum(n_reviews) OVER (PARTITION BY month), 6) AS share
 FROM per"""
+
+
+def movie_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie with three or more reviewed months, the yearly slope of its monthly average."""
+    return ratings.movie_rating_trend(_store(spark, base_dir))
+
+
+MOVIE_RATING_TREND_SQL = (
+    "WITH "
+    + MONTHLY_CTE
+    + """
+SELECT asin, count(*) AS n_months, sum(n_reviews) AS n_reviews,
+       round(regr_slope(avg_raw, (year(month) * 12 + month(month)) / 12.0), 6) AS slope_per_year
+FROM monthly GROUP BY asin HAVING count(*) >= 3"""
+)
