@@ -9,7 +9,11 @@ Two stateful steps, both held in the checkpoint so a restart continues them:
 2. a streaming sum of those changes per (asin, month), emitted in update mode
    after every micro-batch.
 
-Redelivered records and batch boundaries do not change the totals.
+Before the shuffle to step 1, copies of a review key are combined inside
+each Arrow batch of each partition (highest rating per key, vectorised with
+pandas), so a key repeated a huge number of times reaches its stateful group
+as a few rows rather than all of them. Redelivered records and batch
+boundaries do not change the totals.
 """
 
 from __future__ import annotations
@@ -26,6 +30,23 @@ STATE_SCHEMA = "best double"
 KEY = ["reviewerID", "asin", "unixReviewTime", "month"]
 
 
+COMBINED_SCHEMA = "reviewerID string, asin string, unixReviewTime bigint, month date, overall double"
+
+
+def combine_copies(keyed: DataFrame) -> DataFrame:
+    """Map-side combine: the highest rating per review key within each Arrow batch."""
+
+    # Defined here so it is shipped to the Python workers with the plan.
+    def combine(batches):
+        for frame in batches:
+            if len(frame):
+                yield frame.groupby(KEY, as_index=False, sort=False)["overall"].max()[
+                    ["reviewerID", "asin", "unixReviewTime", "month", "overall"]
+                ]
+
+    return keyed.select(*KEY, "overall").mapInPandas(combine, COMBINED_SCHEMA)
+
+
 def rating_changes(reviews: DataFrame) -> DataFrame:
     """Per review key, the change its arrival makes to its movie-month totals."""
 
@@ -41,7 +62,7 @@ def rating_changes(reviews: DataFrame) -> DataFrame:
             state.update((best,))
 
     keyed = reviews.withColumn("month", month_start(review_timestamp(F.col("unixReviewTime"))))
-    return keyed.groupBy(*KEY).applyInPandasWithState(
+    return combine_copies(keyed).groupBy(*KEY).applyInPandasWithState(
         changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -233,3 +233,14 @@ def test_stored_table_used_in_place(spark, scratch):
     a = sorted(map(tuple, in_place.read("2013-09-01", "2013-09-01").collect()))
     assert a == sorted(map(tuple, copied.read("2013-09-01", "2013-09-01").collect())) and a
     assert not os.path.exists(os.path.join(scratch, "t1", "base"))
+
+
+def test_copies_are_combined_before_the_stateful_step(spark):
+    from reviewflow.streaming.counts import combine_copies
+
+    # Made-up rows: one review key repeated many times with different ratings.
+    rows = [("A", "m", 10, 3.0)] * 500 + [("A", "m", 10, 4.0)] + [("B", "m", 10, 2.0)]
+    df = spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime bigint, overall double")
+    keyed = df.withColumn("month", F.to_date(F.lit("1970-01-01"))).repartition(1)
+    out = combine_copies(keyed).collect()
+    assert sorted((r["reviewerID"], r["overall"]) for r in out) == [("A", 4.0), ("B", 2.0)]
