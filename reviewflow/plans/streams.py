@@ -28,8 +28,9 @@ from reviewflow.plans.answers import with_titles
 from reviewflow.schemas import FILE_LINE
 from reviewflow.session import new_work_dir
 from reviewflow.sinks.current_table import CurrentTable
+from reviewflow.sinks.landing import land_files
 from reviewflow.sinks.topic import land_topic
-from reviewflow.sources.topic import _exact_glob, read_topic, topic_file_stream
+from reviewflow.sources.topic import read_topic, topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
 from reviewflow.streaming.counts import monthly_counts
 from reviewflow.streaming.dedup import dedup_within_watermark
@@ -131,17 +132,28 @@ SELECT r.rank, r.asin, r.avg_rating, r.n_reviews, c.title FROM r LEFT JOIN catal
 )
 
 
-def file_backfill(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Backfill the landed rating lines into a month-partitioned review table."""
+# Landed files per micro-batch in the backfill.
+FILES_PER_BATCH = 8
+
+
+def file_backfill(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Backfill the landed rating files into a month-partitioned review table.
+
+    The landed lines are laid out one folder per file and streamed a bounded
+    number of files per micro-batch; each batch quarantines its malformed lines
+    and upserts its reviews. Returns the table built from the files alone.
+    """
     t = tables(spark, base_dir)
     work = new_work_dir(spark, "file_backfill")
     table = CurrentTable(spark, f"{work}/table").create()
     catalog = catalog_one_per_asin(t("movie_meta")).persist()
     backfill = FileBackfill(spark, work, table, catalog)
+    landed = land_files(t("rating_files"), f"{work}/landed")
     lines = (
         spark.readStream.schema(FILE_LINE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(_exact_glob(table_path(base_dir, "rating_files")))
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", "false")
+        .parquet(landed)
     )
     query = (
         lines.writeStream.foreachBatch(backfill)
