@@ -9,12 +9,14 @@ def land_files(lines: DataFrame, path: str) -> str:
     """Write ``path, line_no, line, modified`` rows partitioned by their file path.
 
     Each landed file becomes one folder, so a file stream with
-    ``maxFilesPerTrigger`` takes a bounded number of landed files per
-    micro-batch. Rows of one file are written by one task, in line order.
+    ``maxFilesPerTrigger`` takes a bounded number of files per micro-batch.
+    The rebalance hint lets adaptive execution split a very large landed file
+    over several tasks (several Parquet files in its folder) instead of
+    writing it from one task.
     """
     (
         lines.select("path", "line_no", "line", "modified")
-        .repartition("path")
+        .hint("rebalance", "path")
         .sortWithinPartitions("path", "line_no")
         .write.partitionBy("path")
         .mode("errorifexists")
