@@ -104,3 +104,13 @@ def relational_upsert(
         raise
     finally:
         conn.close()
+
+
+def relational_sink(spark: SparkSession, url: str, target: str = "reviews", stage: str = "reviews_stage",
+                    props: dict[str, str] | None = None):
+    """A ``foreachBatch`` sink that upserts each batch (one row per id) into ``target``."""
+
+    def sink(reviews: DataFrame, batch_id: int) -> None:
+        relational_upsert(spark, reviews, url, target=target, stage=stage, props=props)
+
+    return sink

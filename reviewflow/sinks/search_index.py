@@ -37,3 +37,12 @@ def index_upsert(rows: DataFrame, nodes: str, port: int, resource: str) -> None:
     index_documents(rows).write.format(INDEX_FORMAT).options(**index_options(nodes, port, resource)).mode(
         "append"
     ).save()
+
+
+def index_sink(nodes: str, port: int, resource: str):
+    """A ``foreachBatch`` sink that upserts each batch's documents by id."""
+
+    def sink(reviews: DataFrame, batch_id: int) -> None:
+        index_upsert(reviews, nodes, port, resource)
+
+    return sink
