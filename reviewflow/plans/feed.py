@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewflow.functions.lines import java_trim, line_fields
 from reviewflow.functions.times import flexible_datetime as flexible_time
 from reviewflow.operators import audit, dedup, parse, quality
+from reviewflow.operators.ratings import monthly_avg_rating
 from reviewflow.plans.common import (
     DEDUP_CTE,
     JUDGED_CTE,
@@ -265,3 +266,21 @@ SELECT lower(reviewerID || asin) AS folded, count(*) AS n_pairs, count(DISTINCT
        count(DISTINCT reviewerID || asin) < count(*) AS exact_clash
 FROM pairs GROUP BY 1 HAVING count(*) >= 2"""
 )
+
+
+def feed_monthly_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly average rating per movie straight from the topic: latest review per id, then aggregate.
+
+    Stored reviews are not read.
+    """
+    return monthly_avg_rating(dedup.latest_review(feed_reviews(spark, base_dir)))
+
+
+FEED_MONTHLY_AVG_SQL = (
+    "WITH "
+    + LATEST_CTE
+    + """
+SELECT asin, CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) AS month,
+       round(avg(overall), 6) AS avg_rating, count(*) AS n_reviews
+FROM latest GROUP BY ALL"""
+)
