@@ -244,3 +244,41 @@ def test_copies_are_combined_before_the_stateful_step(spark):
     keyed = df.withColumn("month", F.to_date(F.lit("1970-01-01"))).repartition(1)
     out = combine_copies(keyed).collect()
     assert sorted((r["reviewerID"], r["overall"]) for r in out) == [("A", 4.0), ("B", 2.0)]
+
+
+def test_start_topic_ingest_wires_table_sink_and_checkpoint(spark, scratch):
+    from reviewflow.streaming.ingest import start_topic_ingest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, 0, SEGMENTS[0])
+    stored_path = os.path.join(scratch, "stored")
+    stored(spark).write.parquet(stored_path)
+    q = start_topic_ingest(
+        spark,
+        os.path.join(scratch, "table"),
+        catalog_one_per_asin(catalog(spark)),
+        os.path.join(scratch, "ck"),
+        records=topic_file_stream(spark, landing, 1),
+        stored_path=stored_path,
+        trigger=RUN_TO_END,
+    )
+    q.awaitTermination()
+    table = CurrentTable(spark, os.path.join(scratch, "table"), stored_path=stored_path)
+    assert sorted(map(tuple, table.read().collect())) == expected_table(spark, stored(spark), SEGMENTS[0])
+
+
+def test_start_topic_ingest_restarts_on_an_empty_table(spark, scratch):
+    from reviewflow.streaming.ingest import start_topic_ingest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(2):
+        if i == 1:
+            land(spark, landing, 1, SEGMENTS[1])
+        q = start_topic_ingest(spark, os.path.join(scratch, "table"), catalog_one_per_asin(catalog(spark)),
+                               os.path.join(scratch, "ck"), records=topic_file_stream(spark, landing, 1),
+                               trigger=RUN_TO_END)
+        q.awaitTermination()
+    table = CurrentTable(spark, os.path.join(scratch, "table"))
+    assert sorted(map(tuple, table.read().collect())) == expected_table(spark, stored(spark).limit(0), SEGMENTS[1])
