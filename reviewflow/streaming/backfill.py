@@ -58,3 +58,35 @@ class FileBackfill:
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.quarantine_path}/*/*").dropDuplicates(["path", "line_no"])
+
+
+def start_file_backfill(
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    catalog_one: DataFrame,
+    checkpoint: str,
+    files_per_batch: int = 8,
+    trigger: dict | None = None,
+):
+    """Stream landed rating text files (oldest first, ``files_per_batch`` at a time) into a table.
+
+    Returns the running query; ``FileBackfill.read_quarantine`` and
+    ``CurrentTable.read_with_month`` read what it wrote.
+    """
+    from reviewflow.sources.files import file_lines_stream
+
+    table = CurrentTable(spark, table_path)
+    try:
+        table.create()
+    except Exception as exc:
+        if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
+            raise
+    backfill = FileBackfill(spark, table_path, table, catalog_one.persist())
+    lines = file_lines_stream(spark, landing_dir, max_files_per_trigger=files_per_batch)
+    return (
+        lines.writeStream.foreachBatch(backfill)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "60 seconds"}))
+        .start()
+    )

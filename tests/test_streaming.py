@@ -120,13 +120,14 @@ def test_file_backfill_from_text_files(spark, scratch):
     os.utime(os.path.join(landing, "a.csv"), (1_700_000_000, 1_700_000_000))
     with open(os.path.join(landing, "b.csv"), "w", encoding="utf-8") as f:
         f.write("reviewerID,asin,overall,unixReviewTime\nu1,m1,2.0,1380000000\n\n")
-    table = CurrentTable(spark, os.path.join(scratch, "table")).create()
-    backfill = FileBackfill(spark, scratch, table, catalog_one_per_asin(catalog(spark)))
-    lines = file_lines_stream(spark, landing, max_files_per_trigger=1)
-    q = lines.writeStream.foreachBatch(backfill).option("checkpointLocation", os.path.join(scratch, "ck")).trigger(
-        **RUN_TO_END
-    ).start()
+    from reviewflow.streaming.backfill import start_file_backfill
+
+    table_path = os.path.join(scratch, "table")
+    q = start_file_backfill(spark, landing, table_path, catalog_one_per_asin(catalog(spark)),
+                            os.path.join(scratch, "ck"), files_per_batch=1, trigger=RUN_TO_END)
     q.awaitTermination()
+    table = CurrentTable(spark, table_path)
+    backfill = FileBackfill(spark, table_path, table, catalog_one_per_asin(catalog(spark)))
     rows = table.read_with_month().collect()
     assert [(r["id"], r["overall"], r["title"]) for r in rows] == [("u1m1", 2.0, "One (again)")]
     rejects = {(os.path.basename(r["path"]), r["line_no"], r["reason"]) for r in backfill.read_quarantine().collect()}
