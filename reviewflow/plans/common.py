@@ -29,13 +29,10 @@ def arriving_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_review(feed_reviews(spark, base_dir))
 
 
-with_catalog = attach_catalog
-
-
 def enriched_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole feed as one upsert batch: latest review per id with catalog attributes."""
     t = tables(spark, base_dir)
-    return with_catalog(arriving_reviews(spark, base_dir), catalog_one_per_asin(t("movie_meta")))
+    return attach_catalog(arriving_reviews(spark, base_dir), catalog_one_per_asin(t("movie_meta")))
 
 
 def month_col(ts: str) -> F.Column:
