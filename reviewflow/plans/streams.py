@@ -38,6 +38,8 @@ from reviewflow.streaming.ingest import LOADER_GROUP, ReviewIngest, start_ingest
 from reviewflow.tables import table_path
 
 RUN_TO_END = {"availableNow": True}
+# Batches between snapshots of the current table.
+SNAPSHOT_EVERY = 5
 
 
 def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group: str | None = None,
@@ -47,7 +49,7 @@ def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group:
     work = new_work_dir(spark, purpose)
     table = CurrentTable(spark, f"{work}/table", stored_path=table_path(base_dir, "review_store"))
     catalog = catalog_one_per_asin(t("movie_meta"))
-    ingest = ReviewIngest(spark, work, catalog, table_sink(table))
+    ingest = ReviewIngest(spark, work, catalog, table_sink(table, snapshot_every=SNAPSHOT_EVERY))
     source = table_path(base_dir, "review_feed")
     if records_per_batch is not None:
         source = land_topic(read_topic(spark, source), f"{work}/segments", records_per_batch)

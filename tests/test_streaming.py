@@ -283,3 +283,25 @@ def test_start_topic_ingest_restarts_on_an_empty_table(spark, scratch):
         q.awaitTermination()
     table = CurrentTable(spark, os.path.join(scratch, "table"))
     assert sorted(map(tuple, table.read().collect())) == expected_table(spark, stored(spark).limit(0), SEGMENTS[1])
+
+
+def test_snapshots_bound_reads_and_keep_the_result(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(3):
+        land(spark, landing, i, SEGMENTS[i])
+    table = CurrentTable(spark, os.path.join(scratch, "table")).create(stored(spark))
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table, snapshot_every=2))
+    stream = topic_file_stream(spark, landing, max_files_per_trigger=1)
+    start_ingest(stream, ingest, os.path.join(scratch, "checkpoint"), RUN_TO_END).awaitTermination()
+    assert table.snapshots() == [1]
+    want = expected_table(spark, stored(spark), SEGMENTS[0] + SEGMENTS[1] + SEGMENTS[2])
+    assert sorted(map(tuple, table.read().collect())) == want
+    through_1 = expected_table(spark, stored(spark), SEGMENTS[0] + SEGMENTS[1])
+    assert sorted(map(tuple, table._view(max_batch=1).collect())) == through_1
+    # Replaying batch 1 after its snapshot leaves the table unchanged.
+    table_sink(table, snapshot_every=2)(
+        attach_catalog(latest_review(parse_reviews(topic_records(spark, SEGMENTS[1], start=100))),
+                       catalog_one_per_asin(catalog(spark))), 1)
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert "PartitionFilters: [isnotnull(batch_id" in plan_text(table.read())
