@@ -36,7 +36,8 @@ def test_sink_routing(spark, scratch):
     assert choose_sink(table, "Y", index=index, relational=relational) is index
     assert choose_sink(table, "y", index=index, relational=relational) is index
     assert choose_sink(table, "N", index=index, relational=relational) is relational
-    assert choose_sink(table, None).__name__ == "<lambda>"
+    default = choose_sink(table, None, index=index, relational=relational)
+    assert callable(default) and default is not index and default is not relational
     with pytest.raises(ValueError):
         choose_sink(table, "Y")
 
