@@ -27,14 +27,16 @@ SHARD_SEGMENTS = 4096  # of one gram; more are spread over several shards
 _ROW = ["doc_id", "text_key"]
 
 
-def _segments(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts under one gram: first start, number of starts, gram, hash of the bytes."""
+def _segments(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of string starts under one gram: first start, number of starts, gram, hash of the bytes,
+    and whether the gram comes twice, so that the segment may repeat a string of its own."""
     n = len(texts.data) - length + 1
     if n <= 0:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none.view(np.uint64), none.view(np.uint64), none.astype(bool)
     windows = texts.windows()
-    low, have, width = windows.every(GRAM), 1, length - GRAM + 1
+    grams = windows.every(GRAM)
+    low, have, width = grams, 1, length - GRAM + 1
     while have * 2 <= width:
         low = np.minimum(low[:-have], low[have:])
         have *= 2
@@ -45,7 +47,11 @@ def _segments(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     turn[1:-1] = (low[1:] != low[:-1]) | ~fits[1:] | ~fits[:-1]
     start = np.flatnonzero(fits & turn[:-1])
     count = np.flatnonzero(fits & turn[1:]) + 1 - start
-    return start, count, mix(low[start]), windows.at(start, count + length - 1)
+    held = count + width - 1
+    begin = np.cumsum(held) - held
+    found = grams[np.repeat(start - begin, held) + np.arange(held.sum())] == np.repeat(low[start], held)
+    twice = np.add.reduceat(found, begin, dtype=np.int64) > 1 if len(start) else np.zeros(0, dtype=bool)
+    return start, count, mix(low[start]), windows.at(start, count + length - 1), twice
 
 
 def _ranks(*columns: np.ndarray) -> np.ndarray:
@@ -67,7 +73,7 @@ def _filed(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = Texts(part.column("text"))
-            start, count, gram, segment = _segments(texts, length)
+            start, count, gram, segment, twice = _segments(texts, length)
             doc = np.searchsorted(texts.offset, start, side="right") - 1
             ids, keys, start = _column(part, "doc_id")[doc], _column(part, "text_key")[doc], start - texts.offset[doc]
             # Of equal segments in the slice only the earliest stays open.
@@ -80,8 +86,8 @@ def _filed(length: int):
             settled[order] = rank[order] > first
             gram = np.where(settled, segment + rank.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), gram)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(segment.view(np.int64)), pa.array(ids), pa.array(keys), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(settled)],
-                ["gram", "segment", *_ROW, "start", "count", "settled"],
+                [pa.array(gram.view(np.int64)), pa.array(segment.view(np.int64)), pa.array(ids), pa.array(keys), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(settled), pa.array(twice)],
+                ["gram", "segment", *_ROW, "start", "count", "settled", "twice"],
             )
 
     return run
@@ -165,13 +171,13 @@ def repeated_strings(docs: DataFrame, length: int = 100, shard_segments: int = S
     null doc_id take no part; rows that repeat id and text are one document.
     """
     docs = keyed(docs).filter("doc_id IS NOT NULL")
-    filed = docs.mapInArrow(_filed(length), "gram bigint, segment bigint, doc_id bigint, text_key int, start int, count int, settled boolean").repartition("gram")
+    filed = docs.mapInArrow(_filed(length), "gram bigint, segment bigint, doc_id bigint, text_key int, start int, count int, settled boolean, twice boolean").repartition("gram")
     equal, near = Window.partitionBy("gram", "segment"), Window.partitionBy("gram")
     when = F.struct(*_ROW, "start")
     judged = (
         filed.withColumn("earliest", F.min(when).over(equal))
         .withColumn("number", F.row_number().over(near.orderBy("segment")))
-        .withColumns({"variants": F.min("segment").over(near) != F.max("segment").over(near), "members": F.count("*").over(near)})
+        .withColumns({"variants": F.col("twice") | (F.min("segment").over(near) != F.max("segment").over(near)), "members": F.count("*").over(near)})
         .withColumn("again", F.col("settled") | (when > F.col("earliest")))
         .filter("again OR variants")
     )
