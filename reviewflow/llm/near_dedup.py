@@ -110,8 +110,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
-    Takes columns doc_id and text; returns (doc_id, n_shingles, component_id, kept), one row per
-    input row. component_id is the smallest doc_id reachable over links; the document with that id
+    Takes columns doc_id and text; returns (doc_id, n_shingles, component_id, kept, text_key), one
+    row per input row. component_id is the smallest doc_id reachable over links; the document with that id
     is kept. `lower` lower-cases A-Z; words are runs of anything but ASCII white space.
 
     Null or empty texts have no shingles and are linked with nothing. Rows with a null doc_id are
@@ -166,14 +166,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     named = nodes.select("node", *mark, F.col("least.doc_id").alias("first_id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(lowest, "component").select(*mark, "component_id")
-    ids = found.select("doc_id", *mark)
+    ids = found.select("doc_id", "text_key", *mark)
     return ids.join(named, mark, "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
+        "text_key",
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share 85% of their 3-word shingles, with the one of each group that stays."""
-    return near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85)
+    return near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85).drop("text_key")

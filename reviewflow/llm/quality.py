@@ -94,7 +94,19 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         found = measure(Texts(part.column("text")))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)], ["doc_id", "text_key", *MEASURES])
+        names = [name for name in part.schema.names if name != "text"] + MEASURES
+        yield pa.RecordBatch.from_arrays([*(part.column(name) for name in part.schema.names if name != "text"), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)], names)
+
+
+_MEASURED = ", ".join(f"{m} bigint" for m in MEASURES)
+
+
+def _with_failed(rows: DataFrame) -> DataFrame:
+    bits = [F.when(F.expr(test), F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint") for k, test in enumerate(RULES.values())]
+    failed = bits[0]
+    for bit in bits[1:]:
+        failed = failed.bitwiseOR(bit)
+    return rows.withColumn("failed", failed)
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -104,12 +116,14 @@ def ledger(docs: DataFrame) -> DataFrame:
     input row, where bit k of `failed` is set if the document fails the k-th rule. A null or empty
     text measures zero everywhere and fails few_words only. Null and repeated ids pass through.
     """
-    rows = keyed(docs).mapInArrow(_measured, "doc_id bigint, text_key int, " + ", ".join(f"{m} bigint" for m in MEASURES))
-    bits = [F.when(F.expr(test), F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint") for k, test in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return rows.withColumn("failed", failed)
+    return _with_failed(keyed(docs).mapInArrow(_measured, f"doc_id bigint, text_key int, {_MEASURED}"))
+
+
+def passing(docs: DataFrame, rules: tuple[str, ...] = POLICIES[2]) -> DataFrame:
+    """The documents that fail none of the rules, with all their columns."""
+    whole = docs.select(F.struct("*").alias("row"), F.col("text"))
+    judged = _with_failed(whole.mapInArrow(_measured, f"row {docs.schema.simpleString()}, {_MEASURED}"))
+    return judged.filter(~fails(rules)).select("row.*")
 
 
 def fails(rules: tuple[str, ...]) -> Column:

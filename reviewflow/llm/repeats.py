@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewflow.llm.stages import keyed, saved
+from reviewflow.llm.stages import keyed, saved, text_key
 from reviewflow.llm.suffix_arrays import common_prefixes, suffix_array
 from reviewflow.llm.texts import Texts, byte_windows, covered, mix, slices
 from reviewflow.tables import read_table
@@ -248,6 +248,25 @@ def without_repeated_strings(docs: DataFrame, length: int = 100, shard_segments:
     )
 
 
+def trimmed(docs: DataFrame, length: int = 100) -> DataFrame:
+    """The documents, with all their columns, without strings that occurred before.
+
+    A character of which only some bytes are removed goes as a whole.
+    """
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    whole = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"), "text")
+    joined = whole.join(repeated_strings(docs, length), _ROW, "left")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for kept in _kept(length)(iter([part])):
+                texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in zip(part.column("text").to_pylist(), kept.column("kept").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+
+    cut = joined.mapInArrow(run, f"row {whole.schema['row'].dataType.simpleString()}, text string")
+    return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+
+
 def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that occurred before, as counts and a digest."""
     out = without_repeated_strings(read_table(spark, base_dir, "documents"))

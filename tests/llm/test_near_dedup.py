@@ -45,13 +45,13 @@ def corpus(seed):
 
 def test_groups_equal_brute_force(spark):
     rows = corpus(1)
-    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).collect()
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).drop("text_key").collect()
     assert {tuple(r) for r in got} == brute(rows, 3, 85)
     assert len(got) == len(rows)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(5, "a b c d e f", "x", 1), (5, "a b c d e f", "x", 1), (None, "a b c d e f", "x", 1), (2, "A b c d e f", "x", 1), (5, "other", "x", 1)]
-    got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
+    got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).drop("text_key").collect()), key=str)
     assert got == sorted([(5, 2, 2, False), (5, 2, 2, False), (None, 2, None, True), (2, 2, 2, True), (5, 1, 5, True)], key=str)
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
