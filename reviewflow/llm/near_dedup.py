@@ -15,6 +15,7 @@ from reviewflow.llm.texts import Texts, Windows, Words, by_group, mix, slices
 from reviewflow.tables import read_table
 
 BANDS, ROWS = 32, 6
+CROWD = 64  # members from which a band's nodes are told apart by the shingles that only they have
 _UNSET = np.uint64(2**64 - 1)
 
 
@@ -107,6 +108,18 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
+def _own_shingles(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count the shingles that no other node of any crowded band has.
+
+    Such shingles can't be in an intersection with a node of the same band, which bounds the
+    similarity of two nodes without comparing their sets.
+    """
+    crowded = met.filter(F.col("members") > CROWD).select("node").distinct()
+    codes = sets.join(crowded, "node").select("node", F.explode("codes").alias("code"))
+    own = codes.groupBy("code").agg(F.count("*").alias("holders"), F.min("node").alias("node")).filter("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return met.join(own, "node", "left").withColumn("own", F.when(F.col("members") > CROWD, F.coalesce("own", F.lit(0))).otherwise(0))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
@@ -121,7 +134,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     In a band that holds many nodes no list of all pairs is made: a few random members are compared
     with all others, what is linked becomes one component, and further members (16 times as many in
     each round, at last all) are compared only with members of other components. So no link between
-    components is missed, and a large group of copies costs about one comparison per copy.
+    components is missed, and a large group of copies costs about one comparison per copy. Nodes that
+    have too many shingles of their own for a link are not compared at all.
     """
     found = saved(
         keyed(docs).mapInArrow(_sketch_rows(width, lower, bands, rows), "doc_id bigint, text_key int, n_shingles bigint, mark bigint, mark2 bigint, bands array<bigint>"),
@@ -143,18 +157,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
         .groupBy("node").agg(F.first("codes").alias("codes")),
         "shingles",
     )
+    met = saved(_own_shingles(met, sets), "bands")
     groups = saved(members.select("node", F.col("node").alias("component")), "groups")
     widest = met.agg(F.max("members")).first()[0] or 0
+    most = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))  # shared shingles
     low, high = 0, 4
     while low < widest:
         placed = met.join(groups, "node")
         leaders = placed.filter((F.col("turn") * F.col("members") < high) & (F.col("turn") * F.col("members") >= low))
-        left = leaders.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("turn").alias("a_turn"), F.col("n_shingles").alias("a_size"))
-        right = placed.select("band", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("turn").alias("b_turn"), F.col("n_shingles").alias("b_size"))
+        left = leaders.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("turn").alias("a_turn"), F.col("n_shingles").alias("a_size"), F.col("own").alias("a_own"))
+        right = placed.select("band", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("turn").alias("b_turn"), F.col("n_shingles").alias("b_size"), F.col("own").alias("b_own"))
         pairs = (
             left.join(right, "band")
             .filter((F.col("a_component") != F.col("b_component")) & (F.col("a_turn") < F.col("b_turn")))
-            .filter(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+            .filter(most * 100 >= (F.col("a_size") + F.col("b_size") - most) * percent)
             .select("a", "b", F.col("a_component"), F.col("b_component")).distinct()
         )
         links = _links(pairs.select("a", "b"), sets, percent)

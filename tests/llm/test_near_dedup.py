@@ -50,6 +50,19 @@ def test_groups_equal_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_crowded_bands_lose_no_link(spark):
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for k in range(260):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 9)):
+            copy[rng.randrange(120)] = f"x{rng.randrange(40 if k % 2 else 10**6)}"
+        rows.append((k, " ".join(copy), "x", 1))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).drop("text_key").collect()
+    assert {tuple(r) for r in got} == brute(rows, 3, 85)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = [(5, "a b c d e f", "x", 1), (5, "a b c d e f", "x", 1), (None, "a b c d e f", "x", 1), (2, "A b c d e f", "x", 1), (5, "other", "x", 1)]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).drop("text_key").collect()), key=str)
