@@ -108,6 +108,15 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many nodes of a batch hold each shingle, and one of them."""
+    for batch in batches:
+        codes = batch.column("codes")
+        node = np.repeat(batch.column("node").to_numpy(), codes.value_lengths().to_numpy())
+        code, first, holders = np.unique(codes.flatten().to_numpy(), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(holders), pa.array(node[first])], ["code", "holders", "node"])
+
+
 def _own_shingles(met: DataFrame, sets: DataFrame) -> DataFrame:
     """Count the shingles that no other node of any crowded band has.
 
@@ -115,8 +124,8 @@ def _own_shingles(met: DataFrame, sets: DataFrame) -> DataFrame:
     similarity of two nodes without comparing their sets.
     """
     crowded = met.filter(F.col("members") > CROWD).select("node").distinct()
-    codes = sets.join(crowded, "node").select("node", F.explode("codes").alias("code"))
-    own = codes.groupBy("code").agg(F.count("*").alias("holders"), F.min("node").alias("node")).filter("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    codes = sets.join(crowded, "node").select("node", "codes").mapInArrow(_holders, "code bigint, holders bigint, node bigint")
+    own = codes.groupBy("code").agg(F.sum("holders").alias("holders"), F.min("node").alias("node")).filter("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
     return met.join(own, "node", "left").withColumn("own", F.when(F.col("members") > CROWD, F.coalesce("own", F.lit(0))).otherwise(0))
 
 
