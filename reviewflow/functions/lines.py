@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 MAX_EPOCH_SECONDS = 253402300799
 
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A base-10 integer.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # What the JVM's Double.parseDouble accepts in decimal form: the words NaN and
 # Infinity with an optional sign, and an optional d, D, f or F suffix.
-JVM_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[dDfF]?)$"
+JVM_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[dDfF]?)\z"
 
 # Rejection reasons, in the order the tests run.
 REASONS = ["null_record", "too_few_fields", "empty_key", "bad_rating", "bad_time"]
@@ -111,7 +111,7 @@ def sentinel_fields(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
         & (F.size("_fields") >= 4)
         & F.col("_rating").rlike(JVM_DOUBLE_PATTERN)
     )
-    number = F.regexp_replace(F.col("_rating"), "[dDfF]$", "").try_cast("double")
+    number = F.regexp_replace(F.col("_rating"), r"[dDfF]\z", "").try_cast("double")
     reviewer, asin, overall, time = SENTINEL
     flagged = fields.select(*keep, "_fields", number.alias("_number"), F.coalesce(parses, F.lit(False)).alias("_ok"))
     ok = F.col("_ok")

@@ -241,16 +241,24 @@ def approx_monthly_median_rating(reviews: DataFrame, accuracy: int = 10000) -> D
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def approx_review_count_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of reviews per movie, and the exact maximum."""
-    per_movie = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_movie.agg(
-        F.percentile_approx("n", QUANTILES, accuracy).alias("qs"), F.max("n").alias("max_count")
-    )
-    qs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("qs").alias("v"))
-    return agg.select(F.inline(qs), "max_count").select(
-        F.col("q").alias("q"), F.col("v").cast("double").alias("value"), "max_count"
+def approx_review_count_quantiles(reviews: DataFrame) -> DataFrame:
+    """Quantiles of reviews per movie, and the maximum.
+
+    Movies are counted per number of reviews; that table has at most one row per distinct count, and
+    a running sum over it gives the quantiles exactly.
+    """
+    per_count = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("movies"))
+    whole = Window.partitionBy()
+    ranked = per_count.select(
+        "n",
+        F.max("n").over(whole).alias("max_count"),
+        F.sum("movies").over(Window.orderBy("n")).alias("up_to"),
+        F.sum("movies").over(whole).alias("all"),
     )
+    asked = F.explode(F.array(*[F.lit(q) for q in QUANTILES])).alias("q")
+    return ranked.select("*", asked).filter(F.col("up_to") >= F.col("q") * F.col("all")).groupBy("q", "max_count").agg(
+        F.min("n").cast("double").alias("value")
+    ).select("q", "value", "max_count")
 
 
 def reviewer_activity_monthly(reviews: DataFrame) -> DataFrame:

@@ -26,20 +26,18 @@ from reviewflow.plans.common import (
 from reviewflow.plans.files import FILE_JUDGED_CTE
 from reviewflow.plans.answers import with_titles
 from reviewflow.schemas import FILE_LINE
-from reviewflow.session import new_work_dir
+from reviewflow.session import new_work_dir, use_utc
 from reviewflow.sinks.current_table import CurrentTable
 from reviewflow.sinks.landing import land_files
 from reviewflow.sinks.topic import land_topic
 from reviewflow.sources.topic import read_topic, topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
-from reviewflow.streaming.counts import monthly_counts
+from reviewflow.streaming.counts import read_monthly_counts, start_monthly_counts
 from reviewflow.streaming.dedup import dedup_within_watermark
 from reviewflow.streaming.ingest import LOADER_GROUP, ReviewIngest, start_ingest, table_sink
 from reviewflow.tables import table_path
 
 RUN_TO_END = {"availableNow": True}
-# Batches between snapshots of the current table.
-SNAPSHOT_EVERY = 5
 
 
 def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group: str | None = None,
@@ -49,7 +47,7 @@ def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group:
     work = new_work_dir(spark, purpose)
     table = CurrentTable(spark, f"{work}/table", stored_path=table_path(base_dir, "review_store"))
     catalog = catalog_one_per_asin(t("movie_meta"))
-    ingest = ReviewIngest(spark, work, catalog, table_sink(table, snapshot_every=SNAPSHOT_EVERY))
+    ingest = ReviewIngest(spark, work, catalog, table_sink(table))
     source = table_path(base_dir, "review_feed")
     if records_per_batch is not None:
         source = land_topic(read_topic(spark, source), f"{work}/segments", records_per_batch)
@@ -72,6 +70,45 @@ def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAM_INGEST_SQL = "WITH " + current_after_cte() + " SELECT * FROM current"
 
 
+def _must_equal(left: DataFrame, right: DataFrame, what: str) -> None:
+    """Raise unless two tables hold the same rows, compared by counts and order-free hashes."""
+    def state(df: DataFrame):
+        h = F.xxhash64(*df.columns)
+        return df.agg(F.count("*"), F.sum(h.cast("decimal(38,0)")), F.bit_xor(F.hash(*df.columns))).first()
+
+    if state(left) != state(right):
+        raise RuntimeError(f"{what} differ")
+
+
+def stream_ingest_batches(spark: SparkSession, base_dir: str, segments: int = 4) -> DataFrame:
+    """Ingest the topic in several segments, and fail if the table differs from a single batch's."""
+    n = tables(spark, base_dir)("review_feed").count()
+    several, _ = _run_ingest(spark, base_dir, "stream_ingest_batches", records_per_batch=-(-n // segments) or 1)
+    single, _ = _run_ingest(spark, base_dir, "stream_ingest_batches")
+    _must_equal(several.read(), single.read(), "tables of several batches and of one")
+    return several.read()
+
+
+STREAM_INGEST_BATCHES_SQL = STREAM_INGEST_SQL
+
+
+def current_table_compaction(spark: SparkSession, base_dir: str, segments: int = 3) -> DataFrame:
+    """Compact the table that several upserts left into one stored copy, partitioned by month."""
+    n = tables(spark, base_dir)("review_feed").count()
+    table, _ = _run_ingest(spark, base_dir, "current_table_compaction", records_per_batch=-(-n // segments) or 1)
+    compacted = table.compact(f"{new_work_dir(spark, 'compacted')}/table")
+    _must_equal(compacted.read(), table.read(), "compacted and merged table")
+    return compacted.read_with_month()
+
+
+CURRENT_TABLE_COMPACTION_SQL = (
+    "WITH "
+    + current_after_cte()
+    + """
+SELECT *, CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) AS month FROM current"""
+)
+
+
 def stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resume the stopped loader group from its committed offsets; returns the final table."""
     table, _ = _run_ingest(spark, base_dir, "stream_restart", resume_group=LOADER_GROUP)
@@ -189,25 +226,11 @@ FROM ranked r LEFT JOIN catalog_one c ON r.asin = c.asin WHERE rn = 1"""
 
 def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running monthly counts and averages per movie over the streamed topic; final state."""
+    use_utc(spark)
     work = new_work_dir(spark, "stream_monthly_counts")
     records = topic_file_stream(spark, table_path(base_dir, "review_feed"), 1)
-    counts = monthly_counts(parse_reviews(records))
-    out = f"{work}/updates"
-
-    def keep_updates(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(keep_updates)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(**RUN_TO_END)
-        .start()
-    )
-    query.awaitTermination()
-    updates = spark.read.parquet(out)
-    last = updates.groupBy("asin", "month").agg(F.max(F.struct("batch_id", "avg_rating", "n_reviews")).alias("u"))
-    return last.select("asin", "month", F.col("u.avg_rating").alias("avg_rating"), F.col("u.n_reviews").alias("n_reviews"))
+    start_monthly_counts(parse_reviews(records), f"{work}/changes", f"{work}/checkpoint", RUN_TO_END).awaitTermination()
+    return read_monthly_counts(spark, f"{work}/changes")
 
 
 STREAM_MONTHLY_COUNTS_SQL = (
@@ -220,10 +243,16 @@ FROM dedup GROUP BY ALL"""
 )
 
 
-def stream_dedup_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reviews of the streamed topic deduplicated within a five-minute watermark on review time."""
+def stream_dedup_watermark(spark: SparkSession, base_dir: str, records_per_batch: int = 500) -> DataFrame:
+    """Reviews of the streamed topic deduplicated within a five-minute watermark on review time.
+
+    The topic streams in segments, because the watermark that drops late records is the one that the
+    micro-batch before has reached.
+    """
+    use_utc(spark)
     work = new_work_dir(spark, "stream_dedup_watermark")
-    records = topic_file_stream(spark, table_path(base_dir, "review_feed"), 1)
+    feed = read_topic(spark, table_path(base_dir, "review_feed"))
+    records = topic_file_stream(spark, land_topic(feed, f"{work}/segments", records_per_batch), 1)
     deduped = dedup_within_watermark(parse_reviews(records))
     query = (
         deduped.writeStream.format("parquet")

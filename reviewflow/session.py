@@ -8,7 +8,6 @@ without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,9 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run of one job."""
+    """A fresh folder name under the shared checkpoint root; Spark makes the folder on the first write."""
     root = checkpoint_root(spark)
-    path = f"{root}/reviewflow/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/reviewflow/{purpose}/{uuid.uuid4().hex}"

@@ -27,23 +27,32 @@ JSON_OPTIONS = {
 }
 
 
+# Marks the end of a parsed line; no catalog attribute has this name.
+_END = "_end_of_line"
+
+
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_no, line`` rows with the full catalog schema.
 
-    The line is parsed wrapped in brackets, as a JSON array: a line holding one
-    whole object gives exactly one element, while a cut-short record, text
-    after the object or a bad escape makes the array unreadable (NULL), and two
-    objects give two elements. Returns ``line_no, line, record, corrupt``;
+    The line is parsed as the first element of a JSON array that ends with a
+    marker object: a line holding one whole object gives exactly two elements,
+    the second being the marker. A cut-short record, text after the object, a
+    bracket of its own or a bad escape makes the array unreadable or ends it
+    before the marker. Returns ``line_no, line, record, corrupt``;
     blank lines are dropped.
     """
     text = F.col("line")
     nonblank = lines.filter(F.regexp_replace(text, r"[\x00-\x20]", "") != "")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CATALOG_RECORD), JSON_OPTIONS)
+    marked = T.StructType(CATALOG_RECORD.fields + [T.StructField(_END, T.BooleanType())])
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(marked), JSON_OPTIONS | {"allowNonNumericNumbers": "false"})
+    first, second = F.get(F.col("records"), 0), F.get(F.col("records"), 1)
+    whole = (F.size("records") == 2) & first.isNotNull() & first[_END].isNull() & F.coalesce(second[_END], F.lit(False))
     return nonblank.select("line_no", "line", parsed.alias("records")).select(
         "line_no",
         "line",
-        F.get(F.col("records"), 0).alias("record"),
-        ((F.coalesce(F.size("records"), F.lit(0)) != 1) | F.get(F.col("records"), 0).isNull()).alias("corrupt"),
+        first.dropFields(_END).alias("record"),
+        (~F.coalesce(whole, F.lit(False))).alias("corrupt"),
     )
 
 

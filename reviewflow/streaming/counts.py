@@ -1,77 +1,65 @@
 """Running monthly rating counts per movie, kept in the stream's state.
 
-Two stateful steps, both held in the checkpoint so a restart continues them:
-
-1. per review key (reviewer, movie, review time) the highest rating seen so
-   far; a key emits a change only when it first appears (+rating, +1 review)
-   or when its rating rises (+difference, +0 reviews). The state per key is one
-   number, so a hot movie spreads over as many keys as it has reviews;
-2. a streaming sum of those changes per (asin, month), emitted in update mode
-   after every micro-batch.
-
-Before the shuffle to step 1, copies of a review key are combined inside
-each Arrow batch of each partition (highest rating per key, vectorised with
-pandas), so a key repeated a huge number of times reaches its stateful group
-as a few rows rather than all of them. Redelivered records and batch
-boundaries do not change the totals.
+A review key (reviewer, movie, review time) counts once, with its highest rating. The stream keeps
+the distinct ratings of each key with the batch time at which they came; a key's best rating before
+this batch and its best now give the change to its movie's month. Changes are logged per micro-batch
+and summed on read, so redelivered records, replayed batches and restarts don't alter the totals.
+State is spread by review key, so a hot movie never gathers in one task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from reviewflow.functions.times import month_start, review_timestamp
 
-CHANGE_SCHEMA = "asin string, month date, d_total double, d_reviews long"
-STATE_SCHEMA = "best double"
-KEY = ["reviewerID", "asin", "unixReviewTime", "month"]
-
-
-COMBINED_SCHEMA = "reviewerID string, asin string, unixReviewTime bigint, month date, overall double"
+KEY = ["reviewerID", "asin", "unixReviewTime"]
+CHANGES = "batch_id bigint, attempt string, asin string, month date, d_total double, d_reviews bigint"
 
 
-def combine_copies(keyed: DataFrame) -> DataFrame:
-    """Map-side combine: the highest rating per review key within each Arrow batch."""
+def rated_keys(reviews: DataFrame) -> DataFrame:
+    """Per review key, its distinct ratings with the time of the batch that brought each."""
+    new = reviews.select(*KEY, "overall").withColumn("at", F.current_timestamp()).dropDuplicates([*KEY, "overall"])
+    return new.groupBy(*KEY).agg(F.collect_list(F.struct("at", "overall")).alias("ratings"))
 
-    # Defined here so it is shipped to the Python workers with the plan.
-    def combine(batches):
-        for frame in batches:
-            if len(frame):
-                yield frame.groupby(KEY, as_index=False, sort=False)["overall"].max()[
-                    ["reviewerID", "asin", "unixReviewTime", "month", "overall"]
-                ]
 
-    return keyed.select(*KEY, "overall").mapInPandas(combine, COMBINED_SCHEMA)
+def count_changes(keys: DataFrame) -> DataFrame:
+    """What the keys that a batch touched change in their movies' months."""
+    ratings = F.col("ratings")
+    latest = F.array_max(F.transform(ratings, lambda r: r["at"]))
+    best = lambda rows: F.array_max(F.transform(rows, lambda r: r["overall"]))
+    moved = keys.withColumn("latest", latest).select(
+        "asin",
+        month_start(review_timestamp(F.col("unixReviewTime"))).alias("month"),
+        best(ratings).alias("now"),
+        best(F.filter(ratings, lambda r: r["at"] < F.col("latest"))).alias("before"),
+    )
+    return moved.groupBy("asin", "month").agg(
+        F.sum(F.col("now") - F.coalesce("before", F.lit(0.0))).alias("d_total"),
+        F.sum(F.col("before").isNull().cast("bigint")).alias("d_reviews"),
+    )
 
 
-def rating_changes(reviews: DataFrame) -> DataFrame:
-    """Per review key, the change its arrival makes to its movie-month totals."""
+def start_monthly_counts(reviews: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Log the changes of every micro-batch of reviews under ``path``."""
 
-    # Defined here so it is shipped to the Python workers with the plan.
-    def changes(key, frames, state):
-        best = max(float(f["overall"].max()) for f in frames)
-        old = state.get[0] if state.exists else None
-        if old is None:
-            yield pd.DataFrame({"asin": [key[1]], "month": [key[3]], "d_total": [best], "d_reviews": [1]})
-            state.update((best,))
-        elif best > old:
-            yield pd.DataFrame({"asin": [key[1]], "month": [key[3]], "d_total": [best - old], "d_reviews": [0]})
-            state.update((best,))
+    def log(keys: DataFrame, batch_id: int) -> None:
+        count_changes(keys).write.parquet(f"{path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
 
-    keyed = reviews.withColumn("month", month_start(review_timestamp(F.col("unixReviewTime"))))
-    return combine_copies(keyed).groupBy(*KEY).applyInPandasWithState(
-        changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return (
+        rated_keys(reviews).writeStream.outputMode("update").foreachBatch(log)
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
 
-def monthly_counts(reviews: DataFrame) -> DataFrame:
-    """Streaming (asin, month) review count and average over distinct review keys."""
-    totals = rating_changes(reviews).groupBy("asin", "month").agg(
-        F.sum("d_total").alias("total"), F.sum("d_reviews").alias("n_reviews")
-    )
-    return totals.select(
-        "asin", "month", F.round(F.col("total") / F.col("n_reviews"), 6).alias("avg_rating"), "n_reviews"
+def read_monthly_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Average rating and review count per movie and UTC month so far; repeated attempts count once."""
+    changes = spark.read.schema(CHANGES).parquet(path).groupBy("batch_id", "asin", "month").agg(
+        F.max("d_total").alias("d_total"), F.max("d_reviews").alias("d_reviews")
     )
+    totals = changes.groupBy("asin", "month").agg(F.sum("d_total").alias("total"), F.sum("d_reviews").alias("n_reviews"))
+    return totals.select("asin", "month", F.round(F.col("total") / F.col("n_reviews"), 6).alias("avg_rating"), "n_reviews")

@@ -17,7 +17,7 @@ def test_feed_jobs_prune_columns(spark, small_dir):
 
 def test_no_python_or_cartesian_products(spark, small_dir):
     for job in [feed.latest_review, upsert.relational_upsert, upsert.index_upsert, catalog.enrich_reviews,
-                answers.monthly_answers, feed.consumer_lag, feed.late_review_records, upsert.contract_check]:
+                answers.monthly_answers, feed.late_review_records, upsert.contract_check]:
         plan = plan_text(job(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__

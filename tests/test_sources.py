@@ -169,3 +169,14 @@ def test_row_index_is_dense_and_ordered(spark):
     rows = with_row_index(df, "ix").collect()
     assert sorted(r["ix"] for r in rows) == list(range(1000))
     assert all(r["ix"] == r["v"] for r in rows)
+
+
+def test_catalog_lines_must_be_one_whole_object(spark):
+    from reviewflow.sources.catalog import corrupt_metadata_lines, metadata_records
+
+    # Made up for this test: only the first two lines are one object each.
+    lines = ["{'asin':'B1'}", '{"asin":"B2","price":1.5}', "{'asin':'B1'}]", "{'asin':'B1'}] junk", "{'asin':'B1','price':NaN}", "{'asin':'B1'} {'asin':'B2'}",
+             "{'asin':'B1'},{'asin':'B2'}", "{'asin':'B1'", "NaN", "null", "[]", "{'asin':'B1'},"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    assert sorted(r.line_no for r in metadata_records(df).collect()) == [0, 1]
+    assert sorted(r.line_no for r in corrupt_metadata_lines(df).collect()) == list(range(2, len(lines)))

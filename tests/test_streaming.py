@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -16,7 +18,7 @@ from reviewflow.sinks.current_table import CurrentTable
 from reviewflow.sources.files import file_lines_stream
 from reviewflow.sources.topic import topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
-from reviewflow.streaming.counts import monthly_counts
+from reviewflow.streaming.counts import read_monthly_counts, start_monthly_counts
 from reviewflow.streaming.ingest import ReviewIngest, start_ingest, table_sink
 from tests.rows import current_rows, plan_text, topic_records, ts
 
@@ -141,18 +143,13 @@ def test_running_counts_continue_after_restart(spark, scratch):
     out = os.path.join(scratch, "updates")
 
     def start():
-        counts = monthly_counts(parse_reviews(topic_file_stream(spark, landing, 1)))
-        q = counts.writeStream.outputMode("update").foreachBatch(
-            lambda df, b: df.withColumn("batch_id", F.lit(b)).write.mode("append").parquet(out)
-        ).option("checkpointLocation", os.path.join(scratch, "ck")).trigger(**RUN_TO_END).start()
-        q.awaitTermination()
+        reviews = parse_reviews(topic_file_stream(spark, landing, 1))
+        start_monthly_counts(reviews, out, os.path.join(scratch, "ck"), RUN_TO_END).awaitTermination()
 
     start()
     land(spark, landing, 1, SEGMENTS[2])
     start()
-    updates = spark.read.parquet(out)
-    last = updates.groupBy("asin", "month").agg(F.max(F.struct("batch_id", "avg_rating", "n_reviews")).alias("u"))
-    got = sorted((r["asin"], r["month"], r["u"]["avg_rating"], r["u"]["n_reviews"]) for r in last.collect())
+    got = sorted(map(tuple, read_monthly_counts(spark, out).collect()))
     reviews = dedup_reviews(parse_reviews(topic_records(spark, SEGMENTS[0] + SEGMENTS[1] + SEGMENTS[2])))
     batch = monthly_avg_rating(reviews.withColumn("reviewDateTime", F.timestamp_seconds("unixReviewTime")))
     assert got == sorted(tuple(r) for r in batch.collect())
@@ -183,8 +180,8 @@ def test_kafka_starting_offsets_from_commits(spark):
          ("review-loader", "movie-ratings", 1, 0, 7), ("other", "movie-ratings", 1, 0, 99)],
         "group_id string, topic string, partition int, batch_id bigint, until_offset bigint",
     )
-    offsets = starting_offsets(resume_offsets(commits, "review-loader"), ["movie-ratings", "movie-ratings-replay"])
-    assert offsets == {"movie-ratings": {"0": 50, "1": 7}, "movie-ratings-replay": {"0": -2}}
+    offsets = starting_offsets(resume_offsets(commits, "review-loader"), {"movie-ratings": 3, "movie-ratings-replay": 2})
+    assert offsets == {"movie-ratings": {"0": 50, "1": 7, "2": -2}, "movie-ratings-replay": {"0": -2, "1": -2}}
     opts = kafka_options("broker:9092", starting_offsets=offsets, max_offsets_per_trigger=1000)
     assert opts["maxOffsetsPerTrigger"] == "1000" and '"0": 50' in opts["startingOffsets"]
 
@@ -236,15 +233,14 @@ def test_stored_table_used_in_place(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "t1", "base"))
 
 
-def test_copies_are_combined_before_the_stateful_step(spark):
-    from reviewflow.streaming.counts import combine_copies
+def test_changes_count_a_review_key_once_with_its_best_rating(spark):
+    from reviewflow.streaming.counts import count_changes
 
-    # Made-up rows: one review key repeated many times with different ratings.
-    rows = [("A", "m", 10, 3.0)] * 500 + [("A", "m", 10, 4.0)] + [("B", "m", 10, 2.0)]
-    df = spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime bigint, overall double")
-    keyed = df.withColumn("month", F.to_date(F.lit("1970-01-01"))).repartition(1)
-    out = combine_copies(keyed).collect()
-    assert sorted((r["reviewerID"], r["overall"]) for r in out) == [("A", 4.0), ("B", 2.0)]
+    keys = spark.createDataFrame(
+        [("u1", "m1", 0, [(1, 3.0), (2, 5.0), (2, 4.0)]), ("u2", "m1", 0, [(2, 2.0)]), ("u3", "m1", 0, [(1, 4.0), (2, 1.0)])],
+        "reviewerID string, asin string, unixReviewTime bigint, ratings array<struct<at:int,overall:double>>",
+    )
+    assert [(r.asin, str(r.month), r.d_total, r.d_reviews) for r in count_changes(keys).collect()] == [("m1", "1970-01-01", 4.0, 1)]
 
 
 def test_start_topic_ingest_wires_table_sink_and_checkpoint(spark, scratch):
@@ -285,23 +281,61 @@ def test_start_topic_ingest_restarts_on_an_empty_table(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == expected_table(spark, stored(spark).limit(0), SEGMENTS[1])
 
 
-def test_snapshots_bound_reads_and_keep_the_result(spark, scratch):
+def test_snapshots_keep_reviews_of_new_checkpoints_and_of_failed_writes(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    for i in range(3):
-        land(spark, landing, i, SEGMENTS[i])
     table = CurrentTable(spark, os.path.join(scratch, "table")).create(stored(spark))
-    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table, snapshot_every=2))
-    stream = topic_file_stream(spark, landing, max_files_per_trigger=1)
-    start_ingest(stream, ingest, os.path.join(scratch, "checkpoint"), RUN_TO_END).awaitTermination()
-    assert table.snapshots() == [1]
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table))
+
+    def stream(checkpoint):
+        records = topic_file_stream(spark, landing, max_files_per_trigger=1)
+        start_ingest(records, ingest, os.path.join(scratch, checkpoint), RUN_TO_END).awaitTermination()
+
+    def rows():
+        return sorted(map(tuple, table.read().collect()))
+
+    land(spark, landing, 0, SEGMENTS[0])
+    land(spark, landing, 1, SEGMENTS[1])
+    stream("first")
+    want = expected_table(spark, stored(spark), SEGMENTS[0] + SEGMENTS[1])
+    assert rows() == want
+    table.snapshot()
+    assert rows() == want
+    number, folder, included = table.latest_snapshot()
+    assert number == 0 and list(included.values()) == [0]
+    # A new checkpoint counts its batches from 0 again.
+    land(spark, landing, 2, SEGMENTS[2])
+    stream("second")
     want = expected_table(spark, stored(spark), SEGMENTS[0] + SEGMENTS[1] + SEGMENTS[2])
-    assert sorted(map(tuple, table.read().collect())) == want
-    through_1 = expected_table(spark, stored(spark), SEGMENTS[0] + SEGMENTS[1])
-    assert sorted(map(tuple, table._view(max_batch=1).collect())) == through_1
-    # Replaying batch 1 after its snapshot leaves the table unchanged.
-    table_sink(table, snapshot_every=2)(
-        attach_catalog(latest_review(parse_reviews(topic_records(spark, SEGMENTS[1], start=100))),
-                       catalog_one_per_asin(catalog(spark))), 1)
-    assert sorted(map(tuple, table.read().collect())) == want
-    assert "PartitionFilters: [isnotnull(batch_id" in plan_text(table.read())
+    assert rows() == want
+    # A snapshot that died has rows but no manifest: it is ignored and doesn't block the next one.
+    stored(spark).limit(1).write.parquet(f"{table.snapshots_path}/rows-died/month=2012-01-01")
+    assert rows() == want
+    table.snapshot()
+    assert table.latest_snapshot()[0] == 1
+    assert rows() == want
+
+
+def test_a_missing_stored_table_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        CurrentTable(spark, f"{scratch}/t", stored_path=f"{scratch}/nowhere").read()
+
+
+def test_watermark_dedup_drops_late_records(spark, small_dir):
+    from reviewflow.operators.dedup import dedup_reviews
+    from reviewflow.plans import feed, streams
+
+    streamed = streams.stream_dedup_watermark(spark, small_dir).count()
+    assert 0 < streamed < dedup_reviews(feed.parse_reviews(spark, small_dir)).count()
+
+
+def test_monthly_counts_use_utc_months_in_any_session(spark, small_dir):
+    from reviewflow.plans import feed, streams
+    from reviewflow.session import use_utc
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    got = sorted(map(tuple, streams.stream_monthly_counts(spark, small_dir).collect()))
+    use_utc(spark)
+    reviews = dedup_reviews(feed.parse_reviews(spark, small_dir))
+    want = monthly_avg_rating(reviews.withColumn("reviewDateTime", F.timestamp_seconds("unixReviewTime")))
+    assert got == sorted(map(tuple, want.collect()))
