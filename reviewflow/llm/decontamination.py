@@ -8,7 +8,7 @@ shingles. An item of which the document holds 80% can't hide more than a fifth o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewflow.llm.stages import saved, text_key
@@ -21,13 +21,17 @@ SIZE_CLASSES = {100: 21, 1_000: 28, 2**31 - 1: 32}
 BROADCAST_ROWS = 200_000
 
 
-def shingles(text: str = "text", width: int = WIDTH) -> Column:
-    """Hashes of all runs of `width` words; words are lower-cased runs of letters and digits."""
-    words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    return F.transform(
-        F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1))), lambda k: k + width - 1 <= F.size(words)),
-        lambda k: F.xxhash64(F.slice(words, k, width)),
-    )
+def shingled(texts: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
+    """The kept columns and `grams`, hashes of all runs of `width` words of the column text.
+
+    Words are lower-cased runs of letters and digits.
+    """
+    split = texts.select(*keep, F.split(F.lower(F.col("text")), r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    words = split.select(*keep, F.array_remove("words", "").alias("words"))
+    # Shifted copies side by side: the lambda touches only its own words, never the whole text.
+    runs = F.greatest(F.size("words") - width + 1, F.lit(0))
+    shifted = F.arrays_zip(*(F.slice("words", k + 1, runs).alias(f"w{k}") for k in range(width)))
+    return words.select(*keep, F.transform(shifted, lambda run: F.xxhash64(run)).alias("grams"))
 
 
 def _joined(rows: DataFrame, small: DataFrame, n_small: int, on: str) -> DataFrame:
@@ -47,7 +51,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, perce
     to 100 shingles the sketch can't miss an item; beyond that the chance is below 0.2 ** 28. Every
     match is confirmed on all shingles.
     """
-    grams = saved(items.filter("item_id IS NOT NULL").select("item_id", F.explode(F.array_distinct(shingles(width=width))).alias("gram")).distinct(), "item-shingles")
+    grams = saved(shingled(items.filter("item_id IS NOT NULL"), ["item_id"], width).select("item_id", F.explode("grams").alias("gram")).distinct(), "item-shingles")
     one = Window.partitionBy("item_id")
     ranked = grams.withColumn("n_shingles", F.count("*").over(one)).withColumn("turn", F.row_number().over(one.orderBy(F.xxhash64("gram", F.lit(5)), "gram")))
     kept = F.lit(0)
@@ -55,11 +59,12 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, perce
         kept = F.when(F.col("n_shingles") <= most, F.lit(size)).otherwise(kept)
     sketch = saved(ranked.filter(F.col("turn") <= kept).select("gram", "item_id"), "item-sketches")
     row = ["doc_id", "text_key"]
-    found = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", text_key().alias("text_key"), shingles(width=width).alias("grams"))
-    hits = _joined(found.select(*row, F.explode("grams").alias("gram")), sketch.groupBy("gram").agg(F.collect_set("item_id").alias("items")), sketch.count(), "gram")
+    # explode_outer, because explode adds a filter that works out all shingles a second time.
+    found = shingled(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text"), row, width)
+    hits = _joined(found.select(*row, F.explode_outer("grams").alias("gram")), sketch.groupBy("gram").agg(F.collect_set("item_id").alias("items")), sketch.count(), "gram")
     candidates = saved(hits.select(*row, F.explode("items").alias("item_id")).distinct(), "candidates")
     texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(candidates.groupBy(*row).agg(F.collect_set("item_id").alias("items")), row)
-    held = texts.select(*row, "items", F.explode(F.array_distinct(shingles(width=width))).alias("gram"))
+    held = shingled(texts, [*row, "items"], width).select(*row, "items", F.explode_outer(F.array_distinct("grams")).alias("gram"))
     shared = _joined(held, grams, grams.count(), "gram").filter(F.array_contains("items", F.col("item_id"))).groupBy(*row, "item_id").agg(F.count_distinct("gram").alias("n_shared"))
     sizes = grams.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     return shared.join(sizes, "item_id").filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).select(*row, "item_id", "n_shared", "n_shingles")
