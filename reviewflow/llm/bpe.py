@@ -41,18 +41,24 @@ class Transducer:
 
     def _clear(self) -> None:
         self.number = {(None, b""): 0}
-        self.states: list[tuple[bytes | None, bytes]] = [(None, b"")]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.ends: list[tuple[int, ...] | None] = [()]
+        # Last certain token, open bytes, last token up to each place in them, places where the next token can begin.
+        self.states: list[tuple[bytes | None, bytes, tuple[bytes | None, ...], tuple[int, ...]]] = [(None, b"", (None,), (0,))]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.ends: dict[int, tuple[int, ...]] = {}
 
     def merge(self, word: bytes) -> list[bytes]:
         """The definition: merge the pair of lowest rank until no pair is a token."""
+        ranks, none = self.ranks, 1 << 60
         parts = [word[k : k + 1] for k in range(len(word))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 60), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
+        pairs = [ranks.get(word[k : k + 2], none) for k in range(len(word) - 1)]
+        while pairs and (rank := min(pairs)) != none:
+            at = pairs.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+            if at < len(pairs):
+                pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
         return parts
 
     def _fits(self, before: bytes | None, token: bytes) -> bool:
@@ -64,43 +70,41 @@ class Transducer:
             self.fit[key] = self.merge(key[0] + token) == ([before, token] if before else [token])
         return self.fit[key]
 
-    def _last_tokens(self, certain: bytes | None, open_: bytes) -> list[bytes | None]:
-        """For each place in the open bytes, the last token of the encoding up to there."""
-        last: list[bytes | None] = [certain]
-        for end in range(1, len(open_) + 1):
-            found = None
-            for begin in range(max(0, end - self.longest), end):
-                token = open_[begin:end]
-                if token in self.ranks and (begin == 0 or last[begin] is not None) and self._fits(last[begin], token):
-                    found = token
-                    break
-            last.append(found)
-        return last
-
-    def _path(self, last: list[bytes | None], end: int) -> list[bytes]:
+    def _path(self, last: tuple[bytes | None, ...], end: int) -> tuple[int, ...]:
+        """The ids of the encoding up to a place in the open bytes."""
         path = []
         while end:
-            path.append(last[end])
+            path.append(self.ranks[last[end]])
             end -= len(last[end])
-        return path[::-1]
+        return tuple(path[::-1])
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        certain, open_ = self.states[state]
+        certain, open_, last, places = self.states[state]
         open_ += bytes([byte])
-        last = self._last_tokens(certain, open_)
-        # Where the next tokens can begin: at the end, or where a longer token may still be under way.
-        paths = [self._path(last, k) for k in range(len(open_) + 1) if last[k] is not None or not k if k == len(open_) or open_[k:] in self.starts]
-        shared = 0
-        while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
-            shared += 1
-        out = paths[0][:shared]
-        new = (out[-1] if out else certain, open_[sum(map(len, out)) :])
+        found, live = None, []
+        for k in places:  # the longest token that fits is the one that the merges give
+            token = open_[k:]
+            if found is None and token in self.ranks and self._fits(last[k], token):
+                found = token
+            if token in self.starts:
+                live.append(k)
+        last += (found,)
+        if found is not None:
+            live.append(len(open_))
+        # What the encodings up to all live places have in common can't change any more.
+        cut = live[0] if live else 0
+        for k in live[1:]:
+            while cut != k:
+                if k > cut:
+                    k -= len(last[k])
+                else:
+                    cut -= len(last[cut])
+        out = self._path(last, cut)
+        new = (last[cut], open_[cut:])
         if new not in self.number:
             self.number[new] = len(self.states)
-            self.states.append(new)
-            self.steps.append({})
-            self.ends.append(None)
-        step = self.steps[state][byte] = (self.number[new], tuple(self.ranks[t] for t in out))
+            self.states.append((*new, last[cut:], tuple(k - cut for k in live)))
+        step = self.steps[state << 8 | byte] = (self.number[new], out)
         return step
 
     def encode(self, word: bytes) -> list[int]:
@@ -112,13 +116,14 @@ class Transducer:
         ids: list[int] = []
         state, steps = 0, self.steps
         for byte in word:
-            state, out = steps[state].get(byte) or self._step(state, byte)
+            state, out = steps.get(state << 8 | byte) or self._step(state, byte)
             if out:
                 ids += out
-        if self.ends[state] is None:
-            certain, open_ = self.states[state]
-            self.ends[state] = tuple(self.ranks[t] for t in self._path(self._last_tokens(certain, open_), len(open_)))
-        return ids + list(self.ends[state])
+        if state not in self.ends:
+            last = self.states[state][2]
+            self.ends[state] = self._path(last, len(last) - 1)
+        ids += self.ends[state]
+        return ids
 
 
 class ByteBpe:

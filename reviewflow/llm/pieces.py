@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Callable
 
 from tokenizers import Tokenizer, pre_tokenizers
@@ -35,7 +36,7 @@ class Kept(dict):
 
 
 def packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceEncoder:
