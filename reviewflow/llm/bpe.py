@@ -26,7 +26,7 @@ from reviewflow.tables import read_table
 
 # How byte-level vocabularies of this kind split a text before they encode the parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_STATES = 300_000
+KEPT_STATES = 600_000
 
 
 class Transducer:
