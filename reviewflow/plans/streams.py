@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.operators import ratings
-from reviewflow.operators.audit import records_from, resume_offsets
+from reviewflow.operators.audit import PARTITION_KEY, resume_offsets
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.operators.parse import parse_reviews
 from reviewflow.plans.common import (
@@ -40,7 +40,7 @@ from reviewflow.tables import table_path
 RUN_TO_END = {"availableNow": True}
 
 
-def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group: str | None = None,
+def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume: bool = False,
                 max_files_per_trigger: int | None = 1,
                 records_per_batch: int | None = None) -> tuple[CurrentTable, ReviewIngest]:
     t = tables(spark, base_dir)
@@ -53,8 +53,8 @@ def _run_ingest(spark: SparkSession, base_dir: str, purpose: str, resume_group:
         source = land_topic(read_topic(spark, source), f"{work}/segments", records_per_batch)
         max_files_per_trigger = 1
     records = topic_file_stream(spark, source, max_files_per_trigger)
-    if resume_group is not None:
-        records = records_from(records, resume_offsets(t("offset_commits"), resume_group))
+    if resume:
+        records = ingest.unread(records, t("offset_commits"))
     query = start_ingest(records, ingest, f"{work}/checkpoint", RUN_TO_END)
     query.awaitTermination()
     ingest.catalog.unpersist()
@@ -111,7 +111,7 @@ SELECT *, CAST(date_trunc('month', reviewDateTime AT TIME ZONE 'UTC') AS DATE) A
 
 def stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resume the stopped loader group from its committed offsets; returns the final table."""
-    table, _ = _run_ingest(spark, base_dir, "stream_restart", resume_group=LOADER_GROUP)
+    table, _ = _run_ingest(spark, base_dir, "stream_restart", resume=True)
     return table.read()
 
 
@@ -122,6 +122,45 @@ STREAM_RESTART_SQL = "WITH " + RESUMED_FEED + "," + current_after_cte("resumed_f
 BATCH_CAP = 50_000
 
 
+def restart_commit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop and resume the loader group twice; returns its progress per topic partition.
+
+    The first run ends where the topic ends so far, half way through what is left to read. Then the
+    rest arrives, and a run with a new checkpoint goes on from the commits that the first one logged.
+    """
+    t = tables(spark, base_dir)
+    work = new_work_dir(spark, "restart_commit_log")
+    feed = read_topic(spark, table_path(base_dir, "review_feed"))
+    ends = feed.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    start = ends.join(resume_offsets(t("offset_commits"), LOADER_GROUP), PARTITION_KEY, "left").select(
+        *PARTITION_KEY, F.coalesce("resume_offset", "first").alias("resumed_from"), "last"
+    )
+    early = F.col("offset") <= (F.col("resumed_from") + F.col("last")) / 2
+    table = CurrentTable(spark, f"{work}/table", stored_path=table_path(base_dir, "review_store"))
+    ingest = ReviewIngest(spark, work, catalog_one_per_asin(t("movie_meta")), table_sink(table))
+    runs = []
+    for run, arriving in enumerate([early, ~early]):
+        land_topic(feed.join(start, PARTITION_KEY).filter(arriving), f"{work}/topic/{run}", BATCH_CAP)
+        records = ingest.unread(topic_file_stream(spark, f"{work}/topic/*", FILES_PER_BATCH), t("offset_commits"))
+        query = start_ingest(records, ingest, f"{work}/checkpoint-{run}", RUN_TO_END)
+        query.awaitTermination()
+        runs.append(query.id)
+    ingest.catalog.unpersist()
+    first_run = F.when(F.col("stream_id") == runs[0], F.col("until_offset"))
+    reached = ingest.read_commits().groupBy(*PARTITION_KEY).agg(
+        F.max(first_run).alias("first_until"), F.max("until_offset").alias("until")
+    )
+    progress = start.join(reached, PARTITION_KEY, "left").select(
+        *PARTITION_KEY,
+        "resumed_from",
+        F.greatest("resumed_from", "first_until").alias("stopped_at"),
+        F.greatest("resumed_from", "until").alias("committed"),
+    )
+    offsets = feed.select(*PARTITION_KEY, "offset").distinct().join(progress, PARTITION_KEY)
+    was_read = (F.col("offset") >= F.col("resumed_from")) & (F.col("offset") < F.col("committed"))
+    return offsets.groupBy(*progress.columns).agg(F.count(F.when(was_read, 1)).alias("records_read"))
+
+
 def stream_batch_offsets(spark: SparkSession, base_dir: str, records_per_batch: int = BATCH_CAP) -> DataFrame:
     """Offset range of every topic partition in every micro-batch of a capped ingest run."""
     _, ingest = _run_ingest(spark, base_dir, "stream_batch_offsets", records_per_batch=records_per_batch)

@@ -20,8 +20,9 @@ from reviewflow.plans.common import (
     tables,
 )
 from reviewflow.schemas import CATALOG_ATTRIBUTES, CURRENT_COLUMNS
+from reviewflow.session import new_work_dir
 from reviewflow.sinks.search_index import index_documents
-from reviewflow.sinks.topic import rating_records
+from reviewflow.sinks.topic import publish_files
 
 COLS = ", ".join(CURRENT_COLUMNS)
 
@@ -201,8 +202,8 @@ FROM latest l JOIN review_store s ON l.id = s.id WHERE s.reviewDateTime > l.revi
 
 
 def topic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored reviews as keyless CSV-line topic records (``reviewflow.sinks.topic.publish`` writes them)."""
-    return rating_records(tables(spark, base_dir)("review_store"))
+    """Publish stored reviews as keyless CSV-line topic records into landed files; returns the records."""
+    return publish_files(tables(spark, base_dir)("review_store"), f"{new_work_dir(spark, 'published')}/records")
 
 
 TOPIC_PUBLISH_SQL = """

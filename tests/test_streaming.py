@@ -339,3 +339,36 @@ def test_monthly_counts_use_utc_months_in_any_session(spark, small_dir):
     reviews = dedup_reviews(feed.parse_reviews(spark, small_dir))
     want = monthly_avg_rating(reviews.withColumn("reviewDateTime", F.timestamp_seconds("unixReviewTime")))
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_restarts_go_on_from_the_commits_of_earlier_runs(spark, small_dir):
+    from reviewflow.plans import streams
+    from reviewflow.tables import read_table
+
+    start, offsets = {}, {}
+    for c in read_table(spark, small_dir, "offset_commits").filter("group_id = 'review-loader'").collect():
+        start[c.topic, c.partition] = max(c.until_offset, start.get((c.topic, c.partition), 0))
+    for r in read_table(spark, small_dir, "review_feed").select("topic", "partition", "offset").collect():
+        offsets.setdefault((r.topic, r.partition), set()).add(r.offset)
+    got = {(r.topic, r.partition): r for r in streams.restart_commit_log(spark, small_dir).collect()}
+    assert got.keys() == offsets.keys()
+    for key, there in offsets.items():
+        first, row = start.get(key, min(there)), got[key]
+        assert (row.resumed_from, row.committed) == (first, max(first, max(there) + 1))
+        assert row.records_read == len([o for o in there if o >= first])
+        assert row.resumed_from <= row.stopped_at <= row.committed
+    assert any(r.resumed_from < r.stopped_at < r.committed for r in got.values())
+
+
+def test_a_new_checkpoint_reads_only_new_records(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = CurrentTable(spark, os.path.join(scratch, "table")).create(stored(spark))
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table))
+    none = ingest.read_commits()
+    for i in range(3):
+        land(spark, landing, i, SEGMENTS[i])
+        records = ingest.unread(topic_file_stream(spark, landing), none)
+        start_ingest(records, ingest, os.path.join(scratch, f"checkpoint-{i}"), RUN_TO_END).awaitTermination()
+    ranges = sorted((c.from_offset, c.until_offset) for c in ingest.read_commits().collect())
+    assert ranges == [(0, 4), (100, 104), (200, 204)]
