@@ -31,3 +31,13 @@ def test_odd_responses(spark):
     assert len(got) == 8
     assert derivatives(spark.createDataFrame([], SCHEMA)).count() == 0
     assert plain_text("<p>open <script>never closed") == "open"
+
+
+def test_text_after_custom_and_self_closed_elements_stays(spark):
+    tags = ["<svg-icon></svg-icon>", "<svg/>", "<SVG class='a > b' />", "<template-card>in</template-card>", "<script-note>in</script-note>"]
+    for tag in tags:
+        assert plain_text(f"<p>one</p>{tag}<p>two</p><svg><text>no</text></svg>three").replace("in\n", "") == "one\ntwo\nthree", tag
+    assert plain_text("one<svg\nwidth='1/'><path d='M0'/>no</svg><script>no</script ><style/>no</style>two") == "one two"
+    page = "".join(f"{tag}<a href='/{k}'>x</a>" for k, tag in enumerate(tags))
+    about = derivatives(spark.createDataFrame([("<1>", "u", "d", bytearray(page.encode()), "")], SCHEMA)).filter("type = 'metadata'").first()
+    assert json.loads(about.content)["links"] == [f"/{k}" for k in range(len(tags))]
