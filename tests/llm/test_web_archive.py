@@ -18,7 +18,7 @@ def test_records_link_back_to_their_response(spark):
     assert bytes(text.content).decode() == "A & B\nCafé one\ntwo < 3\nlink"
     assert json.loads(about.content) == {"title": "A & B", "links": ["/x?a=1&b=2"], "content_length": len(PAGE)}
     for r in records.values():
-        assert (r.refers_to, r.target_uri, r.http_status, r.http_headers["x-a"]) == ("<urn:1>", "http://a", 200, "b: c")
+        assert (r.refers_to, r.target_uri, r.http_status, dict(r.http_headers)["x-a"]) == ("<urn:1>", "http://a", 200, "b: c")
         assert r.source_digest == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
         head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
         assert f"Content-Length: {len(r.content)}".encode() in head and rest == bytes(r.content) + b"\r\n\r\n"
@@ -41,3 +41,17 @@ def test_text_after_custom_and_self_closed_elements_stays(spark):
     page = "".join(f"{tag}<a href='/{k}'>x</a>" for k, tag in enumerate(tags))
     about = derivatives(spark.createDataFrame([("<1>", "u", "d", bytearray(page.encode()), "")], SCHEMA)).filter("type = 'metadata'").first()
     assert json.loads(about.content)["links"] == [f"/{k}" for k in range(len(tags))]
+
+
+def test_headers_and_digest_of_the_source_are_kept(spark):
+    lines = ["HTTP/1.1 200 OK", "Set-Cookie: a=1", "Set-Cookie: b=2", "Link: </x>;", "  rel=next", "Content-Type: text/html"]
+    headers = [("set-cookie", "a=1"), ("set-cookie", "b=2"), ("link", "</x>; rel=next"), ("content-type", "text/html")]
+    for end in ("\r\n", "\n"):
+        block = (end.join(lines) + 2 * end + "<p>one</p>\r\n\r\n<p>two</p>").encode()
+        records = warc_records(derivatives(spark.createDataFrame([("<1>", "u", "d", bytearray(block), "")], SCHEMA))).collect()
+        assert {r.type: bytes(r.content).decode() for r in records}["conversion"] == "one\ntwo"
+        for r in records:
+            assert [tuple(h) for h in r.http_headers] == headers
+            fields = dict(f.split(": ", 1) for f in bytes(r.record).partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
+            assert fields["Source-Digest"] == r.source_digest == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
+            assert [(h["name"], h["value"]) for h in json.loads(fields["Source-HTTP-Headers"])] == headers
