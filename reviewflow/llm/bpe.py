@@ -14,6 +14,7 @@ import codecs
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import regex
@@ -27,6 +28,7 @@ from reviewflow.tables import read_table
 # How byte-level vocabularies of this kind split a text before they encode the parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_STATES = 600_000
+DECODED_AT_ONCE = 4096
 
 
 class Transducer:
@@ -146,11 +148,14 @@ class ByteBpe:
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as it becomes readable: bytes of a character that isn't complete yet are held back."""
+    def stream(self, ids: Iterable[int], at_once: int = 1) -> Iterator[str]:
+        """Text as it becomes readable: bytes of a character that isn't complete yet are held back.
+
+        More tokens `at_once` take less time but come later.
+        """
         decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        for token in ids:
-            if text := decoder.decode(self.tokens[token]):
+        for tokens in batched(ids, at_once):
+            if text := decoder.decode(self.decode(tokens)):
                 yield text
         if text := decoder.decode(b"", final=True):
             yield text
@@ -167,6 +172,13 @@ def _bpe(ranks: bytes) -> ByteBpe:
     return _loaded[key]
 
 
+def _decoded_digest(bpe: ByteBpe, ids: Iterable[int]) -> str:
+    digest = hashlib.sha256()
+    for text in bpe.stream(ids, DECODED_AT_ONCE):
+        digest.update(text.encode())
+    return digest.hexdigest()
+
+
 def _round_trip(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(ranks)
@@ -177,11 +189,10 @@ def _round_trip(ranks: bytes):
             for n in numbers:
                 offsets.append(offsets[-1] + len(n))
             flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
-            decoded = [bpe.decode(n) for n in numbers]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"), part.column("text_key"), pa.array([len(n) for n in numbers], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
-                    pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array([hashlib.sha256(d).hexdigest() for d in decoded], pa.string()),
+                    pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array([_decoded_digest(bpe, n) for n in numbers], pa.string()),
                 ],
                 ["doc_id", "text_key", "n_tokens", "ids", "ids_sha256", "decoded_sha256"],
             )
@@ -194,7 +205,7 @@ def encoded(docs: DataFrame, ranks: str) -> DataFrame:
 
     Takes columns doc_id and text and the path of a .tiktoken file, which the session's own process
     reads; returns (doc_id, text_key, n_tokens, ids, ids_sha256, decoded_sha256), one row per input
-    row. The digests cover the ids as little-endian unsigned 32-bit integers and the decoded bytes.
+    row. The digests cover the ids as little-endian unsigned 32-bit integers and the decoded text as UTF-8.
     Special tokens are ordinary text. Null texts are empty; null and repeated ids pass through.
     """
     with open(ranks, "rb") as file:

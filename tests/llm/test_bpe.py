@@ -1,13 +1,16 @@
 """The transducer against an independent BPE library, and exact round trips."""
 
+import base64
 import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from reviewflow.llm import bpe as bpe_module
 from reviewflow.llm.bpe import PATTERN, ByteBpe, Transducer, encoded
 
 
@@ -49,3 +52,20 @@ def test_rows(spark, tokenizer_dir):
     got = encoded(spark.createDataFrame(rows, "doc_id bigint, text string, ids int"), path).collect()
     assert sorted((str(r.doc_id), r.decoded_sha256) for r in got) == sorted((str(d), hashlib.sha256((t or "").encode()).hexdigest()) for d, t, _ in rows)
     assert encoded(spark.createDataFrame([], "doc_id bigint, text string"), path).count() == 0
+
+
+def test_documents_are_decoded_as_a_stream(monkeypatch):
+    ranks = b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256))  # each byte is a token, so characters are cut
+    text, seen = "é🙂日本" * 50, []
+    whole = ByteBpe.stream
+
+    def stream(self, ids, *at_once):
+        seen.append(len(ids))
+        return whole(self, ids, *at_once)
+
+    monkeypatch.setattr(ByteBpe, "stream", stream)
+    monkeypatch.setattr(bpe_module, "DECODED_AT_ONCE", 7)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text_key": [1], "text": [text]})
+    rows = [r for part in bpe_module._round_trip(ranks)(iter([batch])) for r in part.to_pylist()]
+    assert seen == [len(text.encode())]
+    assert rows[0]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
