@@ -29,11 +29,22 @@ def splitters(rows: DataFrame, n: int, sample: int = SAMPLE) -> list[int]:
 
 
 def _range(cuts: list[int]) -> Column:
-    """The number of splitters below a key; null keys come first."""
-    if not cuts:
-        return F.lit(0)
-    array = F.array(*(F.lit(c).cast("bigint") for c in cuts))
-    return F.size(F.filter(array, lambda c: c < F.col("doc_id")))
+    """The number of splitters below a key; null keys have a range of their own before all others."""
+    array = F.array(*(F.lit(c).cast("bigint") for c in cuts)) if cuts else F.array().cast("array<bigint>")
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(array, lambda c: c < F.col("doc_id"))))
+
+
+def _more_splitters(rows: DataFrame, cuts: list[int], range_rows: int) -> list[int]:
+    """Further keys that cut ranges of more than `range_rows` rows, and set ids with so many rows apart."""
+    ranged = rows.withColumn("range", _range(cuts))
+    full = {r["range"]: r["count"] for r in ranged.filter("doc_id IS NOT NULL").groupBy("range").count().collect() if r["count"] > range_rows}
+    if not full:
+        return []
+    crowded = ranged.filter(F.col("doc_id").isNotNull() & F.col("range").isin(list(full)))
+    n = 2 * sum(full.values()) // range_rows + 1
+    by_rows = splitters(crowded.select("doc_id", F.lit(1).alias("size")), n, max(SAMPLE, 100 * n))
+    single = [r["doc_id"] for r in crowded.groupBy("doc_id").count().filter(F.col("count") > range_rows).collect()]
+    return [*by_rows, *single, *(k - 1 for k in single if k > -(2**63))]
 
 
 def shard_rows(docs: DataFrame, n_shards: int = 24, ranges_per_shard: int = 8, range_rows: int = 1_000_000) -> DataFrame:
@@ -43,8 +54,9 @@ def shard_rows(docs: DataFrame, n_shards: int = 24, ranges_per_shard: int = 8, r
     row. size is the text's UTF-8 bytes plus 8; slot counts from 0 in each shard without gaps. A null
     text has no bytes; rows with a null id come first, rows that repeat an id side by side.
 
-    Sampled splitters cut the ids into `ranges_per_shard` ranges per shard. A range with more than
-    `range_rows` rows is subdivided by a hash, so no task sorts more. Sums over the ranges give each
+    Sampled splitters cut the ids into `ranges_per_shard` ranges per shard, and further ones cut ranges
+    with more than `range_rows` rows. Only rows that share one id are subdivided by a hash, if they are
+    more than that; so no task sorts many more, and shards stay ranges of ids. Sums over the ranges give each
     row its exact place in the running total of bytes, and that place decides the shard: sizes differ
     by no more than one document, however good the sample was.
     """
@@ -52,8 +64,10 @@ def shard_rows(docs: DataFrame, n_shards: int = 24, ranges_per_shard: int = 8, r
         raise ValueError("n_shards must be at least 1")
     text = F.coalesce("text", F.lit(""))
     rows = saved(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), (F.octet_length(text).cast("bigint") + ROW_BYTES).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), "shard-rows")
-    ranged = rows.withColumn("range", _range(splitters(rows, n_shards * ranges_per_shard)))
-    parts = ranged.groupBy("range").agg((F.floor(F.count("*") / range_rows) + 1).alias("parts"))
+    cuts = splitters(rows, n_shards * ranges_per_shard)
+    ranged = rows.withColumn("range", _range(sorted({*cuts, *_more_splitters(rows, cuts, range_rows)})))
+    one_id = F.min("doc_id").eqNullSafe(F.max("doc_id"))
+    parts = ranged.groupBy("range").agg(F.when(one_id, F.floor(F.count("*") / range_rows) + 1).otherwise(1).alias("parts"))
     placed = saved(ranged.join(parts, "range").withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), "parts")).drop("parts"), "shard-ranges")
     piece = ["range", "part"]
     before = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)

@@ -26,6 +26,17 @@ def test_sizes_are_near_equal_and_slots_have_no_gaps(spark, range_rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_of_crowded_ranges_are_ranges_of_ids(spark):
+    ids = [None] * 40 + list(range(600)) + [300] * 150
+    rows = [(d, f"{k}" if k % 3 else "", 1, "") for k, d in enumerate(ids)]
+    got = shard_rows(spark.createDataFrame(rows, SCHEMA), n_shards=5, ranges_per_shard=2, range_rows=20).collect()
+    assert len(got) == len(rows)
+    in_order = [-1 if r.doc_id is None else r.doc_id for r in sorted(got, key=lambda r: (r.shard, r.slot))]
+    shards = [[-1 if r.doc_id is None else r.doc_id for r in got if r.shard == k] for k in range(5)]
+    assert all(max(a) <= min(b) for a, b in zip(shards, shards[1:]))
+    assert in_order == sorted(in_order)
+
+
 def test_null_repeated_and_missing_rows(spark):
     rows = [(None, "a", 1, ""), (None, None, 1, ""), (3, "b", 1, ""), (3, "b", 1, "")]
     got = shard_rows(spark.createDataFrame(rows, SCHEMA), n_shards=2).collect()
