@@ -8,7 +8,7 @@ shingles. An item of which the document holds 80% can't hide more than a fifth o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewflow.llm.stages import saved, text_key
@@ -21,17 +21,33 @@ SIZE_CLASSES = {100: 21, 1_000: 28, 2**31 - 1: 32}
 BROADCAST_ROWS = 200_000
 
 
-def shingled(texts: DataFrame, keep: list[str], width: int = WIDTH) -> DataFrame:
-    """The kept columns and `grams`, hashes of all runs of `width` words of the column text.
-
-    Words are lower-cased runs of letters and digits.
-    """
-    split = texts.select(*keep, F.split(F.lower(F.col("text")), r"[^\p{L}\p{M}\p{N}]+").alias("words"))
-    words = split.select(*keep, F.array_remove("words", "").alias("words"))
+def _runs(width: int) -> Column:
+    """Hashes of all runs of `width` words."""
     # Shifted copies side by side: the lambda touches only its own words, never the whole text.
     runs = F.greatest(F.size("words") - width + 1, F.lit(0))
     shifted = F.arrays_zip(*(F.slice("words", k + 1, runs).alias(f"w{k}") for k in range(width)))
-    return words.select(*keep, F.transform(shifted, lambda run: F.xxhash64(run)).alias("grams"))
+    return F.transform(shifted, lambda run: F.xxhash64(run))
+
+
+def _worded(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """The kept columns and `words`, the lower-cased runs of letters and digits of the column text."""
+    split = texts.select(*keep, F.split(F.lower(F.col("text")), r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    return split.select(*keep, F.array_remove("words", "").alias("words"))
+
+
+def shingled(texts: DataFrame, keep: list[str], widths: list[int]) -> DataFrame:
+    """The kept columns and `grams`, hashes of all runs of as many words as one of the widths."""
+    grams = [_runs(width) for width in widths]
+    return _worded(texts, keep).select(*keep, (F.concat(*grams) if len(grams) > 1 else grams[0]).alias("grams"))
+
+
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    """Distinct (item_id, gram, width); an item of fewer than `width` words is one shingle of its own length."""
+    length = F.least(F.size("words"), F.lit(width))
+    grams = _runs(width)
+    for short in range(1, width):
+        grams = F.when(length == short, _runs(short)).otherwise(grams)
+    return _worded(items, ["item_id"]).select("item_id", length.alias("width"), F.explode(grams).alias("gram")).distinct()
 
 
 def _joined(rows: DataFrame, small: DataFrame, n_small: int, on: str) -> DataFrame:
@@ -44,14 +60,16 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, perce
 
     Takes documents (doc_id, text) and items (item_id, text); returns (doc_id, text_key, item_id,
     n_shared, n_shingles), where n_shared of the item's n_shingles distinct `width`-word shingles are
-    in the document. Null texts and texts of fewer than `width` words have no shingles and match
-    nothing; null ids take no part. Repeated items count once if id and text agree.
+    in the document. An item of fewer than `width` words is one shingle of its own length, so documents
+    must hold all of it. Texts that are null or without words match nothing; null ids take no part.
+    Repeated items count once if id and text agree.
 
     Items are partitioned by size; the class says how many shingles the sketch keeps. In the class up
     to 100 shingles the sketch can't miss an item; beyond that the chance is below 0.2 ** 28. Every
     match is confirmed on all shingles.
     """
-    grams = saved(shingled(items.filter("item_id IS NOT NULL"), ["item_id"], width).select("item_id", F.explode("grams").alias("gram")).distinct(), "item-shingles")
+    grams = saved(_item_shingles(items.filter("item_id IS NOT NULL"), width), "item-shingles")
+    widths = sorted(r["width"] for r in grams.select("width").distinct().collect()) or [width]
     one = Window.partitionBy("item_id")
     ranked = grams.withColumn("n_shingles", F.count("*").over(one)).withColumn("turn", F.row_number().over(one.orderBy(F.xxhash64("gram", F.lit(5)), "gram")))
     kept = F.lit(0)
@@ -60,11 +78,11 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, perce
     sketch = saved(ranked.filter(F.col("turn") <= kept).select("gram", "item_id"), "item-sketches")
     row = ["doc_id", "text_key"]
     # explode_outer, because explode adds a filter that works out all shingles a second time.
-    found = shingled(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text"), row, width)
+    found = shingled(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text"), row, widths)
     hits = _joined(found.select(*row, F.explode_outer("grams").alias("gram")), sketch.groupBy("gram").agg(F.collect_set("item_id").alias("items")), sketch.count(), "gram")
     candidates = saved(hits.select(*row, F.explode("items").alias("item_id")).distinct(), "candidates")
     texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(candidates.groupBy(*row).agg(F.collect_set("item_id").alias("items")), row)
-    held = shingled(texts, [*row, "items"], width).select(*row, "items", F.explode_outer(F.array_distinct("grams")).alias("gram"))
+    held = shingled(texts, [*row, "items"], widths).select(*row, "items", F.explode_outer(F.array_distinct("grams")).alias("gram"))
     shared = _joined(held, grams, grams.count(), "gram").filter(F.array_contains("items", F.col("item_id"))).groupBy(*row, "item_id").agg(F.count_distinct("gram").alias("n_shared"))
     sizes = grams.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     return shared.join(sizes, "item_id").filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).select(*row, "item_id", "n_shared", "n_shingles")
