@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 
 from reviewflow.llm.bpe import encoded
 from reviewflow.llm.decontamination import contained_items
-from reviewflow.llm.near_dedup import near_duplicates
+from reviewflow.llm.near_dedup import without_near_duplicates
 from reviewflow.llm.quality import passing
 from reviewflow.llm.repeats import trimmed
-from reviewflow.llm.stages import saved, text_key
+from reviewflow.llm.stages import saved, with_keys
 from reviewflow.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id and text are not among the dropped ones."""
-    named = dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(named, (F.col("doc_id") == F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     return passing(docs)
@@ -33,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its 5-word shingles."""
-    return _without(docs, near_duplicates(docs).filter("NOT kept"))
+    return without_near_duplicates(docs)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +37,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, contained_items(docs, read_table(spark, sf_dir, "benchmark")))
+    return with_keys(docs, contained_items(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

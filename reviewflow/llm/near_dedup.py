@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.llm.components import components
-from reviewflow.llm.stages import keyed, saved
+from reviewflow.llm.stages import keyed, saved, text_key, with_keys
 from reviewflow.llm.texts import Texts, Windows, Words, by_group, mix, slices
 from reviewflow.tables import read_table
 
@@ -146,6 +146,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     components is missed, and a large group of copies costs about one comparison per copy. Nodes that
     have too many shingles of their own for a link are not compared at all.
     """
+    return _grouped(docs, width, percent, lower, bands, rows).drop("component")
+
+
+def _grouped(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """The near-duplicates with `component`, which also tells groups apart whose smallest doc_id is the same."""
     found = saved(
         keyed(docs).mapInArrow(_sketch_rows(width, lower, bands, rows), "doc_id bigint, text_key int, n_shingles bigint, mark bigint, mark2 bigint, bands array<bigint>"),
         "sketches",
@@ -190,7 +195,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
         low, high = high, high * 16
     named = nodes.select("node", *mark, F.col("least.doc_id").alias("first_id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(lowest, "component").select(*mark, "component_id")
+    named = named.join(lowest, "component").select(*mark, "component_id", "component")
     ids = found.select("doc_id", "text_key", *mark)
     return ids.join(named, mark, "left").select(
         "doc_id",
@@ -198,9 +203,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
         "text_key",
+        F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component"),
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one row of each group of near-duplicates, also where rows repeat an id.
+
+    Rows without an id or without words are in no group and all stay.
+    """
+    found = saved(_grouped(docs).select("doc_id", "text_key", "kept", "component"), "near-duplicates")
+    kept = found.filter("kept AND component IS NOT NULL")
+    repeated = kept.groupBy("component").agg(F.min("text_key").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+    repeated = saved(kept.join(repeated, "component").select("doc_id", "text_key", (F.col("text_key") == F.col("first")).alias("stays")).distinct(), "repeated-rows")
+    row = ["doc_id", "text_key"]
+    one_each = with_keys(docs, repeated.filter("stays").select(*row), "left_semi").withColumn("text_key", text_key()).dropDuplicates(row).drop("text_key")
+    return with_keys(docs, found.filter("NOT kept").select(*row).union(repeated.select(*row)), "left_anti").unionByName(one_each)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share 85% of their 3-word shingles, with the one of each group that stays."""
     return near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85).drop("text_key")

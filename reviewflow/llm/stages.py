@@ -23,3 +23,9 @@ def text_key(text: str = "text") -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """The columns that the jobs need, under names that no further column can clash with."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"), F.col("text").alias("text"))
+
+
+def with_keys(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Documents whose id and text are (left_semi) or are not (left_anti) among the named (doc_id, text_key)."""
+    named = named.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(named, (F.col("doc_id") == F.col("_id")) & (text_key() == F.col("_key")), how)

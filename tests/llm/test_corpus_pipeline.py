@@ -38,3 +38,14 @@ def test_stages(spark, made, tokenizer_dir):
     bpe = ByteBpe(open(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"), "rb").read())
     ids = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, folder).collect()}
     assert {d: bpe.decode(np.array(i).tolist()).decode() for d, i in ids.items()} == kept
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(3, text), (3, text), (3, text + " more"), (4, text), (3, "another text of the same id"), (8, "a text that comes only once"), (None, text), (None, text)]
+    docs = spark.createDataFrame([(d, t, "en", "s", len(t)) for d, t in rows], SCHEMA)
+    left = corpus_pipeline.near_dedup(spark, docs, "")
+    assert left.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    assert sorted(d for d, _ in got if d is not None) == [3, 3, 8] and len(got) == 5
+    assert (3, "another text of the same id") in got
