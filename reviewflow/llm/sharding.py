@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +31,26 @@ def splitters(rows: DataFrame, n: int, sample: int = SAMPLE) -> list[int]:
     return sorted({int(c) for c in cuts or []})
 
 
-def _range(cuts: list[int]) -> Column:
-    """The number of splitters below a key; null keys have a range of their own before all others."""
-    array = F.array(*(F.lit(c).cast("bigint") for c in cuts)) if cuts else F.array().cast("array<bigint>")
-    return F.when(F.col("doc_id").isNull(), -1).otherwise(F.size(F.filter(array, lambda c: c < F.col("doc_id"))))
+def range_number(cuts: list[int], key: str = "doc_id") -> Column:
+    """The number of splitters below a key; null keys have a range of their own before all others.
+
+    Finds the key's block of splitters first, then its place inside, so n splitters take about
+    2 * sqrt(n) comparisons.
+    """
+    cuts = sorted(set(cuts))
+    step = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[k : k + step] for k in range(0, len(cuts), step)]
+    known = lambda values, kind: F.from_json(F.lit(json.dumps(values)), kind)  # one literal, parsed once
+    below = lambda array: F.size(F.filter(array, lambda cut: cut < F.col(key)))
+    block = below(known([b[-1] for b in blocks], "array<bigint>"))
+    inside = F.get(known(blocks, "array<array<bigint>>"), block)
+    number = F.least(block * step + F.when(inside.isNull(), 0).otherwise(below(inside)), F.lit(len(cuts)))
+    return F.when(F.col(key).isNull(), -1).otherwise(number)
 
 
 def _more_splitters(rows: DataFrame, cuts: list[int], range_rows: int) -> list[int]:
     """Further keys that cut ranges of more than `range_rows` rows, and set ids with so many rows apart."""
-    ranged = rows.withColumn("range", _range(cuts))
+    ranged = rows.withColumn("range", range_number(cuts))
     full = {r["range"]: r["count"] for r in ranged.filter("doc_id IS NOT NULL").groupBy("range").count().collect() if r["count"] > range_rows}
     if not full:
         return []
@@ -65,7 +79,7 @@ def shard_rows(docs: DataFrame, n_shards: int = 24, ranges_per_shard: int = 8, r
     text = F.coalesce("text", F.lit(""))
     rows = saved(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), (F.octet_length(text).cast("bigint") + ROW_BYTES).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), "shard-rows")
     cuts = splitters(rows, n_shards * ranges_per_shard)
-    ranged = rows.withColumn("range", _range(sorted({*cuts, *_more_splitters(rows, cuts, range_rows)})))
+    ranged = rows.withColumn("range", range_number([*cuts, *_more_splitters(rows, cuts, range_rows)]))
     one_id = F.min("doc_id").eqNullSafe(F.max("doc_id"))
     parts = ranged.groupBy("range").agg(F.when(one_id, F.floor(F.count("*") / range_rows) + 1).otherwise(1).alias("parts"))
     placed = saved(ranged.join(parts, "range").withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), "parts")).drop("parts"), "shard-ranges")

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from reviewflow.llm.sharding import shard_rows, write_shards
+from reviewflow.llm.sharding import range_number, shard_rows, write_shards
 
 SCHEMA = "doc_id bigint, text string, shard int, size string"
 
@@ -50,3 +50,13 @@ def test_written_shards_hold_all_documents(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert {r.doc_id for r in back.collect()} == set(range(50))
     assert back.select("shard").distinct().count() == 3
+
+
+def test_range_number_counts_the_splitters_below(spark):
+    import bisect
+
+    for n in (0, 1, 2, 7, 50):
+        cuts = [3 * k - 20 for k in range(n)]
+        keys = list(range(-30, 140))
+        got = spark.createDataFrame([(k,) for k in [None, *keys]], "doc_id bigint").select(range_number(cuts).alias("r")).collect()
+        assert [r.r for r in got] == [-1, *(bisect.bisect_left(cuts, k) for k in keys)]
