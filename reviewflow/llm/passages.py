@@ -22,15 +22,15 @@ from reviewflow.tables import read_table
 PERIOD = 31
 COVER = [1, 5, 11, 24, 25, 27]  # every difference modulo 31 occurs between two of these
 
-_HITS = "code bigint, doc_id bigint, text_key int, place int, low bigint, high bigint, settled boolean"
+_HITS = "code bigint, doc_id bigint, text_key int, place int, settled boolean"
 
 
-def _gathered(code: np.ndarray, ids: np.ndarray, keep_low: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _gathered(code: np.ndarray, ids: np.ndarray, keep_low: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Combine equal hashes within a slice before they are shuffled.
 
-    Returns the order by hash, then for each row in that order the smallest and largest document id
-    of its hash in the slice, and whether its fate is settled here. Only one row of a hash, from the
-    document with the smallest id, stays open (with keep_low, all rows of that document).
+    Returns the order by hash, then for each row in that order the largest document id of its hash in
+    the slice, and whether its fate is settled here. Only one row of a hash, from the document with the
+    smallest id, stays open (with keep_low, all rows of that document).
     """
     order = np.lexsort((ids, code))
     code, ids = code[order], ids[order]
@@ -41,19 +41,19 @@ def _gathered(code: np.ndarray, ids: np.ndarray, keep_low: bool) -> tuple[np.nda
     end = np.append(begin[1:], len(code))[: len(begin)] - 1
     low, high = ids[begin][group], ids[end][group]
     settled = (ids > low) if keep_low else ~new & (low != high)
-    return order, low, high, settled, code
+    return order, high, settled, code
 
 
 def _hits(part: pa.RecordBatch, doc: np.ndarray, place: np.ndarray, code: np.ndarray, keep_low: bool) -> pa.RecordBatch:
     ids = part.column("doc_id").to_numpy(zero_copy_only=False)
     keys = part.column("text_key").to_numpy(zero_copy_only=False)
-    order, low, high, settled, code = _gathered(code, ids[doc], keep_low)
+    order, high, settled, code = _gathered(code, ids[doc], keep_low)
     doc, place = doc[order], place[order]
     spread = np.where(settled, code + np.arange(len(code), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), code)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(spread.view(np.int64)), pa.array(ids[doc]), pa.array(keys[doc]), pa.array(place.astype(np.int32)), pa.array(low), pa.array(high), pa.array(settled)],
-        ["code", "doc_id", "text_key", "place", "low", "high", "settled"],
-    )
+    columns = {"code": spread.view(np.int64), "doc_id": ids[doc], "text_key": keys[doc], "place": place.astype(np.int32), "settled": settled}
+    if not keep_low:
+        columns["high"] = high
+    return pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
 
 def _anchors(length: int):
@@ -130,12 +130,13 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be above {PERIOD}")
     docs = keyed(docs)
     row = ["doc_id", "text_key"]
-    anchors = docs.filter("doc_id IS NOT NULL").mapInArrow(_anchors(length), _HITS)
+    anchors = docs.filter("doc_id IS NOT NULL").mapInArrow(_anchors(length), f"{_HITS}, high bigint")
     same = Window.partitionBy("code")
-    shared = anchors.withColumns({"low": F.min("low").over(same), "high": F.max("high").over(same)}).filter("settled OR low < high")
+    low = F.min("doc_id").over(same).alias("low")
+    shared = anchors.select("*", low, F.max("high").over(same).alias("highest")).filter("settled OR low < highest")
     places = lambda hits: hits.groupBy(*row).agg(F.collect_list("place").alias("places"))
     windows = docs.join(places(shared), row, "left").mapInArrow(_extended(length), _HITS)
-    repeated = windows.withColumn("low", F.min("low").over(same)).filter("settled OR low < doc_id")
+    repeated = windows.select("*", low).filter("settled OR low < doc_id")
     return docs.join(places(repeated), row, "left").mapInArrow(_cut(length), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 
