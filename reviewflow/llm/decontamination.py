@@ -41,34 +41,34 @@ def shingled(texts: DataFrame, keep: list[str], widths: list[int]) -> DataFrame:
     return _worded(texts, keep).select(*keep, (F.concat(*grams) if len(grams) > 1 else grams[0]).alias("grams"))
 
 
-def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+def _item_shingles(items: DataFrame, width: int, least_words: int) -> DataFrame:
     """Distinct (item_id, gram, width); an item of fewer than `width` words is one shingle of its own length."""
     length = F.least(F.size("words"), F.lit(width))
     grams = _runs(width)
     for short in range(1, width):
         grams = F.when(length == short, _runs(short)).otherwise(grams)
-    return _worded(items, ["item_id"]).select("item_id", length.alias("width"), F.explode(grams).alias("gram")).distinct()
+    return _worded(items, ["item_id"]).filter(F.size("words") >= least_words).select("item_id", length.alias("width"), F.explode(grams).alias("gram")).distinct()
 
 
-def _joined(rows: DataFrame, small: DataFrame, n_small: int, on: str) -> DataFrame:
+def _joined(rows: DataFrame, small: DataFrame, n_small: int, on: str | list[str]) -> DataFrame:
     """Join with a side that is broadcast only if its counted rows allow it."""
     return rows.join(F.broadcast(small) if n_small <= BROADCAST_ROWS else small, on)
 
 
-def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds `percent` or more.
 
     Takes documents (doc_id, text) and items (item_id, text); returns (doc_id, text_key, item_id,
     n_shared, n_shingles), where n_shared of the item's n_shingles distinct `width`-word shingles are
     in the document. An item of fewer than `width` words is one shingle of its own length, so documents
-    must hold all of it. Texts that are null or without words match nothing; null ids take no part.
+    must hold all of it. Items of fewer than `least_words` words are left out. Texts that are null or without words match nothing; null ids take no part.
     Repeated items count once if id and text agree.
 
     Items are partitioned by size; the class says how many shingles the sketch keeps. In the class up
     to 100 shingles the sketch can't miss an item; beyond that the chance is below 0.2 ** 28. Every
     match is confirmed on all shingles.
     """
-    grams = saved(_item_shingles(items.filter("item_id IS NOT NULL"), width), "item-shingles")
+    grams = saved(_item_shingles(items.filter("item_id IS NOT NULL"), width, least_words), "item-shingles")
     widths = sorted(r["width"] for r in grams.select("width").distinct().collect()) or [width]
     one = Window.partitionBy("item_id")
     ranked = grams.withColumn("n_shingles", F.count("*").over(one)).withColumn("turn", F.row_number().over(one.orderBy(F.xxhash64("gram", F.lit(5)), "gram")))
@@ -81,7 +81,8 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = WIDTH, perce
     found = shingled(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text"), row, widths)
     hits = _joined(found.select(*row, F.explode_outer("grams").alias("gram")), sketch.groupBy("gram").agg(F.collect_set("item_id").alias("items")), sketch.count(), "gram")
     candidates = saved(hits.select(*row, F.explode("items").alias("item_id")).distinct(), "candidates")
-    texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(candidates.groupBy(*row).agg(F.collect_set("item_id").alias("items")), row)
+    # Beyond the bound for broadcasts, Spark drops other documents by a Bloom filter before it shuffles.
+    texts = _joined(docs.select("doc_id", text_key().alias("text_key"), "text"), candidates.groupBy(*row).agg(F.collect_set("item_id").alias("items")), candidates.count(), row)
     held = shingled(texts, [*row, "items"], widths).select(*row, "items", F.explode_outer(F.array_distinct("grams")).alias("gram"))
     shared = _joined(held, grams, grams.count(), "gram").filter(F.array_contains("items", F.col("item_id"))).groupBy(*row, "item_id").agg(F.count_distinct("gram").alias("n_shared"))
     sizes = grams.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
