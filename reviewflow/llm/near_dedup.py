@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.llm.components import components
-from reviewflow.llm.stages import keyed, saved, text_key, with_keys
+from reviewflow.llm.stages import keyed, saved, whole_rows, with_keys
 from reviewflow.llm.texts import Texts, Windows, Words, by_group, mix, slices
 from reviewflow.tables import read_table
 
@@ -129,6 +129,23 @@ def _own_shingles(met: DataFrame, sets: DataFrame) -> DataFrame:
     return met.join(own, "node", "left").withColumn("own", F.when(F.col("members") > CROWD, F.coalesce("own", F.lit(0))).otherwise(0))
 
 
+def _merged(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups (node, component) after joining those that a link among the pairs connects."""
+    links = _links(pairs, sets, percent)
+    side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    joined = links.join(side("a"), "a").join(side("b"), "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    moved = components(joined).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return saved(groups.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "groups")
+
+
+def _with_leaders(met: DataFrame) -> DataFrame:
+    """Pairs of each node and the first node of its most crowded band."""
+    lead = met.groupBy("band").agg(F.min(F.struct("turn", "node")).alias("lead"))
+    home = met.groupBy("node").agg(F.max(F.struct("members", "band")).alias("home")).select("node", F.col("home.band").alias("band"))
+    ends = home.join(lead, "band").select("node", F.col("lead.node").alias("lead")).filter("node != lead")
+    return ends.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
@@ -140,11 +157,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     linked with nothing, have no component and are kept. Repeated rows fall into one component.
 
     Documents with equal sets become one node. Nodes meet where a band of their sketches agrees.
-    In a band that holds many nodes no list of all pairs is made: a few random members are compared
-    with all others, what is linked becomes one component, and further members (16 times as many in
-    each round, at last all) are compared only with members of other components. So no link between
-    components is missed, and a large group of copies costs about one comparison per copy. Nodes that
-    have too many shingles of their own for a link are not compared at all.
+    First each node is compared with one leader, that of its most crowded band, and what is linked
+    becomes one component, so a large group of copies costs about one comparison per copy. Then a few
+    random members of each band are compared with all others of other components, and further members
+    (16 times as many in each round, at last all) with what is still apart. So no link between components
+    is missed. Nodes that have too many shingles of their own for a link are not compared at all.
     """
     return _grouped(docs, width, percent, lower, bands, rows).drop("component")
 
@@ -172,26 +189,25 @@ def _grouped(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = T
         "shingles",
     )
     met = saved(_own_shingles(met, sets), "bands")
-    groups = saved(members.select("node", F.col("node").alias("component")), "groups")
+    compared = saved(_with_leaders(met), "pairs")
+    groups = _merged(members.select("node", F.col("node").alias("component")), compared, sets, percent)
     widest = met.agg(F.max("members")).first()[0] or 0
     most = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))  # shared shingles
     low, high = 0, 4
     while low < widest:
         placed = met.join(groups, "node")
         leaders = placed.filter((F.col("turn") * F.col("members") < high) & (F.col("turn") * F.col("members") >= low))
-        left = leaders.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("turn").alias("a_turn"), F.col("n_shingles").alias("a_size"), F.col("own").alias("a_own"))
-        right = placed.select("band", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("turn").alias("b_turn"), F.col("n_shingles").alias("b_size"), F.col("own").alias("b_own"))
+        side = lambda rows, end: rows.select("band", *(F.col(c).alias(f"{end}_{name}") for c, name in [("node", "node"), ("component", "component"), ("turn", "turn"), ("n_shingles", "size"), ("own", "own")]))
         pairs = (
-            left.join(right, "band")
+            side(leaders, "a").join(side(placed, "b"), "band")
             .filter((F.col("a_component") != F.col("b_component")) & (F.col("a_turn") < F.col("b_turn")))
             .filter(most * 100 >= (F.col("a_size") + F.col("b_size") - most) * percent)
-            .select("a", "b", F.col("a_component"), F.col("b_component")).distinct()
+            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
         )
-        links = _links(pairs.select("a", "b"), sets, percent)
-        side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
-        joined = links.join(side("a"), "a").join(side("b"), "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
-        moved = components(joined).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        groups = saved(groups.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "groups")
+        # A pair can meet in several bands, and so in several rounds.
+        pairs = saved(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        groups = _merged(groups, pairs, sets, percent)
+        compared = compared.unionByName(pairs)
         low, high = high, high * 16
     named = nodes.select("node", *mark, F.col("least.doc_id").alias("first_id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -217,7 +233,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     repeated = kept.groupBy("component").agg(F.min("text_key").alias("first"), F.count("*").alias("rows")).filter("rows > 1")
     repeated = saved(kept.join(repeated, "component").select("doc_id", "text_key", (F.col("text_key") == F.col("first")).alias("stays")).distinct(), "repeated-rows")
     row = ["doc_id", "text_key"]
-    one_each = with_keys(docs, repeated.filter("stays").select(*row), "left_semi").withColumn("text_key", text_key()).dropDuplicates(row).drop("text_key")
+    one_each = whole_rows(docs).join(repeated.filter("stays").select(*row), row, "left_semi").dropDuplicates(row).select("row.*")
     return with_keys(docs, found.filter("NOT kept").select(*row).union(repeated.select(*row)), "left_anti").unionByName(one_each)
 
 

@@ -6,12 +6,11 @@ of rules, so changing it, or asking what one rule costs, reads the ledger and ne
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewflow.llm.stages import keyed
 from reviewflow.llm.texts import Texts, Windows, Words, by_group, slices
@@ -91,14 +90,12 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        found = measure(Texts(part.column("text")))
-        names = [name for name in part.schema.names if name != "text"] + MEASURES
-        yield pa.RecordBatch.from_arrays([*(part.column(name) for name in part.schema.names if name != "text"), *(pa.array(found[m].astype(np.int64)) for m in MEASURES)], names)
-
-
-_MEASURED = ", ".join(f"{m} bigint" for m in MEASURES)
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
+def measured(text: pa.Array) -> pa.Array:
+    """All measurements of a text column, as one struct."""
+    found = [measure(Texts(part.column("text"))) for part in slices(iter([pa.RecordBatch.from_arrays([text], ["text"])]))]
+    whole = [np.concatenate([np.zeros(0, np.int64), *(f[name] for f in found)]).astype(np.int64) for name in MEASURES]
+    return pa.StructArray.from_arrays([pa.array(column) for column in whole], MEASURES)
 
 
 def _with_failed(rows: DataFrame) -> DataFrame:
@@ -116,14 +113,13 @@ def ledger(docs: DataFrame) -> DataFrame:
     input row, where bit k of `failed` is set if the document fails the k-th rule. A null or empty
     text measures zero everywhere and fails few_words only. Null and repeated ids pass through.
     """
-    return _with_failed(keyed(docs).mapInArrow(_measured, f"doc_id bigint, text_key int, {_MEASURED}"))
+    return _with_failed(keyed(docs).select("doc_id", "text_key", measured("text").alias("found")).select("doc_id", "text_key", "found.*"))
 
 
 def passing(docs: DataFrame, rules: tuple[str, ...] = POLICIES[2]) -> DataFrame:
     """The documents that fail none of the rules, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), F.col("text"))
-    judged = _with_failed(whole.mapInArrow(_measured, f"row {docs.schema.simpleString()}, {_MEASURED}"))
-    return judged.filter(~fails(rules)).select("row.*")
+    judged = docs.select(F.struct("*").alias("row"), measured("text").alias("found")).select("row", "found.*")
+    return _with_failed(judged).filter(~fails(rules)).select("row.*")
 
 
 def fails(rules: tuple[str, ...]) -> Column:

@@ -15,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewflow.llm.stages import keyed, saved, text_key
+from reviewflow.llm.stages import keyed, saved, whole_rows
 from reviewflow.llm.suffix_arrays import common_prefixes, suffix_array
 from reviewflow.llm.texts import Texts, byte_windows, covered, mix, slices
 from reviewflow.tables import read_table
 
 GRAM = 24
+LONGEST = 4096  # string starts in one segment
 SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 4096  # of one gram; more are spread over several shards
 _ROW = ["doc_id", "text_key"]
@@ -47,6 +49,10 @@ def _segments(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     turn[1:-1] = (low[1:] != low[:-1]) | ~fits[1:] | ~fits[:-1]
     start = np.flatnonzero(fits & turn[:-1])
     count = np.flatnonzero(fits & turn[1:]) + 1 - start
+    # Uniform text is one long run; its pieces are equal and so settled by their hash.
+    pieces = -(-count // LONGEST)
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start, count = np.repeat(start, pieces) + number * LONGEST, np.minimum(np.repeat(count, pieces) - number * LONGEST, LONGEST)
     held = count + width - 1
     begin = np.cumsum(held) - held
     found = grams[np.repeat(start - begin, held) + np.arange(held.sum())] == np.repeat(low[start], held)
@@ -253,18 +259,15 @@ def trimmed(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A character of which only some bytes are removed goes as a whole.
     """
-    others = [F.col(c) for c in docs.columns if c != "text"]
-    whole = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"), "text")
-    joined = whole.join(repeated_strings(docs, length), _ROW, "left")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            for kept in _kept(length)(iter([part])):
-                texts = [None if old is None else new.decode("utf-8", "ignore") for old, new in zip(part.column("text").to_pylist(), kept.column("kept").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+    @F.arrow_udf(T.StringType())
+    def remaining(text: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([pa.nulls(len(text), pa.int64()), pa.nulls(len(text), pa.int32()), text, spans], [*_ROW, "text", "spans"])
+        kept = [left for part in _kept(length)(iter([rows])) for left in part.column("kept").to_pylist()]
+        return pa.array([None if old is None else left.decode("utf-8", "ignore") for old, left in zip(text.to_pylist(), kept)], pa.string())
 
-    cut = joined.mapInArrow(run, f"row {whole.schema['row'].dataType.simpleString()}, text string")
-    return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    found = whole_rows(docs).join(repeated_strings(docs, length), _ROW, "left").select("row", remaining("row.text", "spans").alias("text"))
+    return found.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,12 +101,18 @@ def shard_rows(docs: DataFrame, n_shards: int = 24, ranges_per_shard: int = 8, r
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = 24) -> None:
-    """Write the documents as one folder per shard (`shard=K`), each sorted by id."""
-    dealt = shard_rows(docs, n_shards).select("doc_id", "text_crc32", "shard").distinct()
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    named = dealt.select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), "shard").dropDuplicates(["_id", "_crc"])
-    both = docs.join(named, docs["doc_id"].eqNullSafe(named["_id"]) & (crc == named["_crc"])).drop("_id", "_crc")
-    both.repartitionByRange(n_shards, "shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    """Write the documents as one folder per shard (`shard=K`), each sorted by id.
+
+    If the documents have a column `shard` of their own, it is kept and the folders are named `shard_1=K`,
+    or with the next number that is free.
+    """
+    taken = {c.lower() for c in docs.columns}
+    name = next(n for n in ("shard", *(f"shard_{k}" for k in range(1, len(taken) + 2))) if n not in taken)
+    dealt = shard_rows(docs, n_shards).select(F.struct("doc_id", "text_crc32").alias("key"), "shard").dropDuplicates(["key"])
+    text = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text_crc32")).alias("key"))
+    placed = rows.join(dealt, "key").select("row.*", F.col("shard").alias(name))
+    placed.repartitionByRange(n_shards, name).sortWithinPartitions(name, "doc_id").write.partitionBy(name).parquet(path)
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"), F.col("text").alias("text"))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column `row`, beside its id and text_key: no column of it can clash with others."""
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"))
+
+
 def with_keys(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     """Documents whose id and text are (left_semi) or are not (left_anti) among the named (doc_id, text_key)."""
-    named = named.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(named, (F.col("doc_id") == F.col("_id")) & (text_key() == F.col("_key")), how)
+    named = named.select("doc_id", "text_key").distinct()
+    return whole_rows(docs).join(named, ["doc_id", "text_key"], how).select("row.*")

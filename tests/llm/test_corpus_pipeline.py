@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewflow.llm.bpe import ByteBpe
@@ -49,3 +50,32 @@ def test_one_row_of_each_group_stays(spark):
     got = [(r.doc_id, r.text) for r in left.collect()]
     assert sorted(d for d, _ in got if d is not None) == [3, 3, 8] and len(got) == 5
     assert (3, "another text of the same id") in got
+
+
+CLASHING = ["text_key", "_id", "_key", "col1", "shard", "row", "found", "failed", "spans", "n_words", "component"]
+
+
+def test_stages_keep_extra_columns_with_any_name(spark, made, tokenizer_dir):
+    folder, texts, _ = made
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).cache()
+        assert docs.columns == columns
+        assert all(r[name] == name for r in docs.collect() for name in CLASHING)
+    assert {r.doc_id for r in docs.collect()} == {None, 1, 2, 5, 6}
+    assert corpus_pipeline.token_ids(spark, docs, folder).count() == 5
+
+
+def test_stages_take_an_empty_table(spark, made, tokenizer_dir):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, made[0])
+        assert docs.count() == 0
+
+
+def test_one_word_items_drop_no_documents(spark, scratch):
+    item = "one two three four five"
+    spark.createDataFrame([(1, "the"), (2, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat", "en", "s", 7), (2, f"the {item} six", "en", "s", 31)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.decontamination(spark, docs, scratch).collect()] == [1]

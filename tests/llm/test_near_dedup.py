@@ -2,6 +2,7 @@
 
 import random
 
+from reviewflow.llm import near_dedup
 from reviewflow.llm.near_dedup import near_duplicates
 
 SCHEMA = "doc_id bigint, text string, node string, bands int"
@@ -68,3 +69,19 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).drop("text_key").collect()), key=str)
     assert got == sorted([(5, 2, 2, False), (5, 2, 2, False), (None, 2, None, True), (2, 2, 2, True), (5, 1, 5, True)], key=str)
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_large_group_of_copies_costs_about_one_comparison_each(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(400)]
+    rows = []
+    for k in range(1000):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 6)):
+            copy[rng.randrange(400)] = f"x{rng.randrange(10**6)}"
+        rows.append((k, " ".join(copy), "x", 1))
+    pairs, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda found, *rest: pairs.append(found.count()) or links(found, *rest))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(pairs) < 1500

@@ -60,3 +60,11 @@ def test_range_number_counts_the_splitters_below(spark):
         keys = list(range(-30, 140))
         got = spark.createDataFrame([(k,) for k in [None, *keys]], "doc_id bigint").select(range_number(cuts).alias("r")).collect()
         assert [r.r for r in got] == [-1, *(bisect.bisect_left(cuts, k) for k in keys)]
+
+
+def test_written_shards_keep_a_column_named_shard(spark, scratch):
+    docs = spark.createDataFrame([(k, f"text {k}", "mine", k) for k in range(20)], "doc_id bigint, text string, shard string, _id int")
+    write_shards(docs, f"{scratch}/out", 2)
+    back = spark.read.parquet(f"{scratch}/out")
+    assert {(r.doc_id, r.shard, r._id) for r in back.collect()} == {(k, "mine", k) for k in range(20)}
+    assert back.select("shard_1").distinct().count() == 2
