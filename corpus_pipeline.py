@@ -36,8 +36,8 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return with_keys(docs, contained_items(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    """Documents that hold no benchmark item of five words or more; shorter ones occur in any text."""
+    return with_keys(docs, contained_items(docs, read_table(spark, sf_dir, "benchmark"), least_words=5), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
