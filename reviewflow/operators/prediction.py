@@ -90,3 +90,19 @@ def predict_ratings(fitted, reviews: DataFrame) -> DataFrame:
         + factors
     )
     return scored.select("id", "reviewerID", "asin", "overall", prediction.cast("double").alias("prediction"))
+
+
+def prediction_errors(predicted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Root mean squared errors of predictions and of two plain averages of the training ``ratings``."""
+    whole = ratings.agg(F.count(F.lit(1)).alias("n_train"), F.avg("overall").alias("mean"))
+    movies = ratings.groupBy("asin").agg(F.avg("overall").alias("movie_mean"))
+    # ``whole`` is one row.
+    judged = predicted.join(movies, "asin", "left").join(F.broadcast(whole))
+    error = lambda guess: F.sqrt(F.avg((guess - F.col("overall")) * (guess - F.col("overall"))))
+    return judged.agg(
+        F.max("n_train").alias("n_train"),
+        F.count(F.lit(1)).alias("n_held_out"),
+        error(F.col("prediction")).alias("model_rmse"),
+        error(F.col("mean")).alias("mean_rmse"),
+        error(F.coalesce("movie_mean", "mean")).alias("movie_mean_rmse"),
+    )

@@ -14,7 +14,8 @@ from reviewflow.plans.common import (
     tables,
 )
 from reviewflow.session import new_work_dir
-from reviewflow.sources.catalog import corrupt_metadata_lines, metadata_records
+from reviewflow.sinks.current_table import CurrentTable
+from reviewflow.sources.catalog import corrupt_metadata_lines, metadata_records, read_catalog_lines
 
 DIMENSION_COLUMNS = ["asin", "title", "description", "imUrl", "price"]
 
@@ -44,6 +45,32 @@ def catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/dimension").select(*DIMENSION_COLUMNS)
 
 
+def publish_catalog(lines: DataFrame, path: str) -> str:
+    """Write catalog lines as they are published: one gzip-compressed text file, in order."""
+    lines.orderBy("line_no").select("line").coalesce(1).write.option("lineSep", "\n").text(path, compression="gzip")
+    return path
+
+
+def refreshed_reviews(spark: SparkSession, reviews: DataFrame, catalog_path: str, out: str) -> DataFrame:
+    """Renew the catalog attributes of stored reviews from a published catalog file.
+
+    Corrupt lines go to ``out``/quarantine with their line number, the refreshed
+    reviews to a month-partitioned table in ``out``/table, from which they are returned.
+    """
+    lines = read_catalog_lines(spark, catalog_path)
+    corrupt_metadata_lines(lines).write.parquet(f"{out}/quarantine")
+    attributes = cat.catalog_one_per_asin(metadata_records(lines).drop("line_no"))
+    refreshed = cat.attach_catalog(reviews.select("id", "asin", "reviewerID", "reviewDateTime", "overall"), attributes)
+    return CurrentTable(spark, f"{out}/table").create(refreshed).read()
+
+
+def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the compressed catalog file and renew the attributes copied into stored reviews."""
+    t = tables(spark, base_dir)
+    out = new_work_dir(spark, "catalog_refresh")
+    return refreshed_reviews(spark, t("review_store"), publish_catalog(t("meta_lines"), f"{out}/published"), out)
+
+
 def catalog_one_per_asin(spark: SparkSession, base_dir: str) -> DataFrame:
     """One attribute row per movie code of the typed catalog."""
     return cat.catalog_one_per_asin(tables(spark, base_dir)("movie_meta")).select(*DIMENSION_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.lines import java_trim
+from reviewflow.functions.times import review_id, review_timestamp
 from reviewflow.operators.parse import judge_records
 from reviewflow.plans.common import tables
 from reviewflow.sources import files
@@ -65,3 +65,39 @@ judged AS (
 )"""
 
 FILE_LINE_REJECTS_SQL = "WITH " + FILE_JUDGED_CTE + " SELECT path, line_no, line, reason FROM judged WHERE reason IS NOT NULL"
+
+
+def landed_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file, how many lines the stored table holds, has outdated or still lacks."""
+    t = tables(spark, base_dir)
+    lines = judge_file_lines(t("rating_files")).select(
+        "path",
+        F.col("reason").isNotNull().alias("rejected"),
+        F.when(F.col("reason").isNull(), review_id(F.col("reviewerID"), F.col("asin"))).alias("id"),
+        F.struct(review_timestamp(F.col("unixReviewTime")).alias("time"), F.col("overall").alias("overall")).alias("line"),
+    )
+    stored = t("review_store").select("id", F.struct(F.col("reviewDateTime").alias("time"), "overall").alias("stored"))
+    both = lines.join(stored, "id", "left")
+    loaded, superseded = F.col("stored") == F.col("line"), F.col("stored") > F.col("line")
+    state = F.when(F.col("rejected"), "rejected").when(loaded, "loaded").when(superseded, "superseded").otherwise("pending")
+    counts = [F.count(F.when(F.col("state") == name, 1)).alias(name) for name in ("rejected", "loaded", "superseded", "pending")]
+    return both.select("path", state.alias("state")).groupBy("path").agg(F.count(F.lit(1)).alias("lines"), *counts)
+
+
+LANDED_FILE_AUDIT_SQL = (
+    "WITH "
+    + FILE_JUDGED_CTE
+    + """,
+states AS (
+  SELECT j.path, CASE
+      WHEN j.reason IS NOT NULL THEN 'rejected'
+      WHEN s.reviewDateTime = to_timestamp(j.unixReviewTime) AND s.overall = j.overall THEN 'loaded'
+      WHEN s.reviewDateTime > to_timestamp(j.unixReviewTime)
+        OR (s.reviewDateTime = to_timestamp(j.unixReviewTime) AND s.overall > j.overall) THEN 'superseded'
+      ELSE 'pending' END AS state
+  FROM judged j LEFT JOIN review_store s ON j.reason IS NULL AND s.id = j.reviewerID || j.asin
+)
+SELECT path, count(*) AS lines, count(*) FILTER (state = 'rejected') AS rejected, count(*) FILTER (state = 'loaded') AS loaded,
+       count(*) FILTER (state = 'superseded') AS superseded, count(*) FILTER (state = 'pending') AS pending
+FROM states GROUP BY path"""
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.operators import ratings
-from reviewflow.operators.audit import PARTITION_KEY, resume_offsets
+from reviewflow.operators.audit import PARTITION_KEY, merged_ranges, resume_offsets
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.operators.parse import parse_reviews
 from reviewflow.plans.common import (
@@ -29,7 +29,8 @@ from reviewflow.schemas import FILE_LINE
 from reviewflow.session import new_work_dir, use_utc
 from reviewflow.sinks.current_table import CurrentTable
 from reviewflow.sinks.landing import land_files
-from reviewflow.sinks.topic import land_topic
+from reviewflow.sinks.topic import land_topic, line_records
+from reviewflow.sources.files import strip_bom
 from reviewflow.sources.topic import read_topic, topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
 from reviewflow.streaming.counts import read_monthly_counts, start_monthly_counts
@@ -146,19 +147,17 @@ def restart_commit_log(spark: SparkSession, base_dir: str) -> DataFrame:
         query.awaitTermination()
         runs.append(query.id)
     ingest.catalog.unpersist()
+    logged = ingest.read_ranges()
     first_run = F.when(F.col("stream_id") == runs[0], F.col("until_offset"))
-    reached = ingest.read_commits().groupBy(*PARTITION_KEY).agg(
-        F.max(first_run).alias("first_until"), F.max("until_offset").alias("until")
-    )
-    progress = start.join(reached, PARTITION_KEY, "left").select(
+    reached = logged.groupBy(*PARTITION_KEY).agg(F.max(first_run).alias("first_until"), F.max("until_offset").alias("until"))
+    read = merged_ranges(logged).groupBy(*PARTITION_KEY).agg(F.sum(F.col("until_offset") - F.col("from_offset")).alias("records_read"))
+    return start.join(reached, PARTITION_KEY, "left").join(read, PARTITION_KEY, "left").select(
         *PARTITION_KEY,
         "resumed_from",
         F.greatest("resumed_from", "first_until").alias("stopped_at"),
         F.greatest("resumed_from", "until").alias("committed"),
+        F.coalesce("records_read", F.lit(0)).alias("records_read"),
     )
-    offsets = feed.select(*PARTITION_KEY, "offset").distinct().join(progress, PARTITION_KEY)
-    was_read = (F.col("offset") >= F.col("resumed_from")) & (F.col("offset") < F.col("committed"))
-    return offsets.groupBy(*progress.columns).agg(F.count(F.when(was_read, 1)).alias("records_read"))
 
 
 def stream_batch_offsets(spark: SparkSession, base_dir: str, records_per_batch: int = BATCH_CAP) -> DataFrame:
@@ -263,6 +262,38 @@ FROM ranked r LEFT JOIN catalog_one c ON r.asin = c.asin WHERE rn = 1"""
 )
 
 
+def replay_ingest(spark: SparkSession, base_dir: str, records_per_batch: int = BATCH_CAP) -> DataFrame:
+    """Publish the landed rating files to the topic line by line, and ingest that topic; the final table."""
+    t = tables(spark, base_dir)
+    work = new_work_dir(spark, "replay_ingest")
+    topic = land_topic(line_records(t("rating_files")), f"{work}/topic", records_per_batch)
+    table = CurrentTable(spark, f"{work}/table", stored_path=table_path(base_dir, "review_store"))
+    ingest = ReviewIngest(spark, work, catalog_one_per_asin(t("movie_meta")), table_sink(table))
+    records = topic_file_stream(spark, topic, FILES_PER_BATCH)
+    lines = records.withColumn("value", strip_bom(F.col("value").cast("string")).cast("binary"))
+    start_ingest(lines, ingest, f"{work}/checkpoint", RUN_TO_END).awaitTermination()
+    ingest.catalog.unpersist()
+    return table.read()
+
+
+REPLAY_INGEST_SQL = (
+    "WITH "
+    + FILE_JUDGED_CTE
+    + ","
+    + CATALOG_ONE_CTE
+    + """,
+either AS (
+  SELECT id, asin, reviewerID, reviewDateTime, overall, price, description, imUrl, title, 0 AS src FROM review_store
+  UNION ALL
+  SELECT j.reviewerID || j.asin, j.asin, j.reviewerID, to_timestamp(j.unixReviewTime), j.overall,
+         c.price, c.description, c.imUrl, c.title, 1
+  FROM judged j LEFT JOIN catalog_one c ON j.asin = c.asin WHERE j.reason IS NULL
+)
+SELECT id, asin, reviewerID, reviewDateTime, overall, price, description, imUrl, title FROM either
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY reviewDateTime DESC, overall DESC, reviewerID DESC, src DESC) = 1"""
+)
+
+
 def stream_monthly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running monthly counts and averages per movie over the streamed topic; final state."""
     use_utc(spark)

@@ -9,6 +9,7 @@ from reviewflow.functions.times import review_id, review_timestamp
 from reviewflow.operators import merge, quality
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.operators.dedup import dedup_reviews
+from reviewflow.operators.history import review_versions
 from reviewflow.plans.common import (
     BATCH_CTE,
     CATALOG_ONE_CTE,
@@ -211,3 +212,30 @@ SELECT CAST(NULL AS BLOB) AS key,
        coalesce(reviewerID, '') || ',' || coalesce(asin, '') || ',' || coalesce(CAST(overall AS VARCHAR), '') || ','
        || coalesce(CAST(CAST(floor(epoch_us(reviewDateTime) / 1000000) AS BIGINT) AS VARCHAR), '') AS value
 FROM review_store"""
+
+
+def review_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each review, stored or arriving, with its period of validity."""
+    stored = tables(spark, base_dir)("review_store").select("id", "reviewDateTime", "overall")
+    arriving = feed_reviews(spark, base_dir).select(
+        review_id(F.col("reviewerID"), F.col("asin")).alias("id"),
+        review_timestamp(F.col("unixReviewTime")).alias("reviewDateTime"),
+        "overall",
+    )
+    return review_versions(stored.unionByName(arriving))
+
+
+REVIEW_HISTORY_SQL = (
+    "WITH "
+    + DEDUP_CTE
+    + """,
+versions AS (
+  SELECT id, valid_from, max(overall) AS overall FROM (
+    SELECT id, reviewDateTime AS valid_from, overall FROM review_store
+    UNION ALL SELECT reviewerID || asin, to_timestamp(unixReviewTime), overall FROM dedup)
+  GROUP BY ALL
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY valid_from) AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, overall
+FROM versions"""
+)

@@ -85,10 +85,10 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog file as 1-based numbered lines.
+    """Read a catalog file, plain or compressed, as 1-based numbered lines.
 
-    File splits are read in file order, so a global row index over the read
+    Only a line feed ends a line; a carriage return is part of it. File splits are read in file order, so a global row index over the read
     gives each line its position in the file.
     """
-    numbered = with_row_index(spark.read.text(path), "_ix")
+    numbered = with_row_index(spark.read.text(path, lineSep="\n"), "_ix")
     return numbered.select((F.col("_ix") + 1).alias("line_no"), F.col("value").alias("line"))

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from reviewflow.plans import answers, catalog, feed, files, streams, upsert
+from reviewflow.plans import answers, catalog, feed, files, recommendations, streams, upsert
 from tests.compare import bag_diff, duckdb_frame
 
-MODULES = [feed, catalog, answers, upsert, files, streams]
+MODULES = [feed, catalog, answers, upsert, files, recommendations, streams]
 # Streaming jobs are slow to start; on the odd tables only the two main ones run here.
 STREAMING = {m for m in dir(streams) if m.endswith("_SQL")} - {"STREAM_INGEST_SQL", "FILE_BACKFILL_SQL"}
 

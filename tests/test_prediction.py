@@ -1,11 +1,11 @@
-"""Rating prediction beats the overall mean on held-out stored ratings."""
+"""Rating prediction beats the overall mean and the movies' own means on held-out ratings."""
 
 import math
 
 from pyspark.sql import functions as F
 
 from reviewflow.operators.prediction import fit_rating_model, predict_ratings
-from reviewflow.plans.prediction import rating_prediction
+from reviewflow.plans.prediction import rating_prediction, rating_prediction_accuracy
 from reviewflow.tables import read_table
 
 
@@ -29,3 +29,10 @@ def test_held_out_accuracy(spark, small_dir):
 def test_every_arriving_review_gets_a_prediction(spark, small_dir):
     out = rating_prediction(spark, small_dir)
     assert out.filter(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
+
+
+def test_model_beats_both_averages(spark, small_dir):
+    for folder in (small_dir, small_dir.replace("sf0.001", "sf0.01")):
+        errors = rating_prediction_accuracy(spark, folder).collect()
+        assert len(errors) == 1 and errors[0].n_held_out > 1000
+        assert errors[0].model_rmse < min(errors[0].mean_rmse, errors[0].movie_mean_rmse)

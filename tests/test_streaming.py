@@ -372,3 +372,18 @@ def test_a_new_checkpoint_reads_only_new_records(spark, scratch):
         start_ingest(records, ingest, os.path.join(scratch, f"checkpoint-{i}"), RUN_TO_END).awaitTermination()
     ranges = sorted((c.from_offset, c.until_offset) for c in ingest.read_commits().collect())
     assert ranges == [(0, 4), (100, 104), (200, 204)]
+
+
+def test_segments_out_of_offset_order_lose_nothing_over_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = CurrentTable(spark, os.path.join(scratch, "table")).create()
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table))
+    nothing = ingest.read_commits()
+    for run, first in enumerate([100, 0, 4]):
+        lines = [f"r{first + k},m1,4.0,1354320000" for k in range(4)]
+        topic_records(spark, lines, start=first).write.parquet(os.path.join(landing, f"segment-{run}"))
+        records = ingest.unread(topic_file_stream(spark, f"{landing}/*"), nothing)
+        start_ingest(records, ingest, os.path.join(scratch, f"checkpoint-{run}"), RUN_TO_END).awaitTermination()
+    assert {r.reviewerID for r in table.read().collect()} == {f"r{k}" for k in [0, 1, 2, 3, 4, 5, 6, 7, 100, 101, 102, 103]}
+    assert sum(r.records for r in ingest.read_commits().collect()) == 12
