@@ -15,7 +15,8 @@ from reviewflow.llm.texts import Texts, Windows, Words, by_group, mix, slices
 from reviewflow.tables import read_table
 
 BANDS, ROWS = 32, 6
-CROWD = 64  # members from which a band's nodes are told apart by the shingles that only they have
+CROWD = 64  # members from which a band's nodes get odd sketches
+ODD_BITS = 1024
 _UNSET = np.uint64(2**64 - 1)
 
 
@@ -108,25 +109,27 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many nodes of a batch hold each shingle, and one of them."""
+def _odd_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """1,024 bits per set: whether an odd number of its shingles falls on each."""
     for batch in batches:
         codes = batch.column("codes")
-        node = np.repeat(batch.column("node").to_numpy(), codes.value_lengths().to_numpy())
-        code, first, holders = np.unique(codes.flatten().to_numpy(), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(holders), pa.array(node[first])], ["code", "holders", "node"])
+        row = np.repeat(np.arange(batch.num_rows), codes.value_lengths().to_numpy())
+        place, count = np.unique(row * ODD_BITS + (mix(codes.flatten().to_numpy().view(np.uint64)) >> np.uint64(54)).astype(np.int64), return_counts=True)
+        bits = np.zeros(batch.num_rows * ODD_BITS, dtype=np.uint8)
+        bits[place[count % 2 == 1]] = 1
+        words = np.packbits(bits).view(np.int64)
+        ends = np.arange(0, len(words) + 1, ODD_BITS // 64, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(ends, pa.array(words))], ["node", "odd"])
 
 
-def _own_shingles(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count the shingles that no other node of any crowded band has.
+def _with_odd_sketches(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add odd sketches to the nodes of crowded bands.
 
-    Such shingles can't be in an intersection with a node of the same band, which bounds the
-    similarity of two nodes without comparing their sets.
+    Two sets differ in at least as many shingles as their odd sketches differ in bits. That bounds the
+    similarity of two nodes without comparing their sets, and tells most pairs just below the threshold.
     """
     crowded = met.filter(F.col("members") > CROWD).select("node").distinct()
-    codes = sets.join(crowded, "node").select("node", "codes").mapInArrow(_holders, "code bigint, holders bigint, node bigint")
-    own = codes.groupBy("code").agg(F.sum("holders").alias("holders"), F.min("node").alias("node")).filter("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-    return met.join(own, "node", "left").withColumn("own", F.when(F.col("members") > CROWD, F.coalesce("own", F.lit(0))).otherwise(0))
+    return met.join(sets.join(crowded, "node").select("node", "codes").mapInArrow(_odd_sketches, "node bigint, odd array<bigint>"), "node", "left")
 
 
 def _merged(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +164,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     becomes one component, so a large group of copies costs about one comparison per copy. Then a few
     random members of each band are compared with all others of other components, and further members
     (16 times as many in each round, at last all) with what is still apart. So no link between components
-    is missed. Nodes that have too many shingles of their own for a link are not compared at all.
+    is missed. Nodes whose odd sketches differ too much for a link are not compared at all.
     """
     return _grouped(docs, width, percent, lower, bands, rows).drop("component")
 
@@ -188,16 +191,17 @@ def _grouped(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = T
         .groupBy("node").agg(F.first("codes").alias("codes")),
         "shingles",
     )
-    met = saved(_own_shingles(met, sets), "bands")
+    met = saved(_with_odd_sketches(met, sets), "bands")
     compared = saved(_with_leaders(met), "pairs")
     groups = _merged(members.select("node", F.col("node").alias("component")), compared, sets, percent)
     widest = met.agg(F.max("members")).first()[0] or 0
-    most = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))  # shared shingles
+    differ = sum(F.bit_count(F.col("a_odd")[k].bitwiseXOR(F.col("b_odd")[k])) for k in range(ODD_BITS // 64))
+    most = F.floor((F.col("a_size") + F.col("b_size") - F.coalesce(differ, F.lit(0))) / 2)  # shared shingles
     low, high = 0, 4
     while low < widest:
         placed = met.join(groups, "node")
         leaders = placed.filter((F.col("turn") * F.col("members") < high) & (F.col("turn") * F.col("members") >= low))
-        side = lambda rows, end: rows.select("band", *(F.col(c).alias(f"{end}_{name}") for c, name in [("node", "node"), ("component", "component"), ("turn", "turn"), ("n_shingles", "size"), ("own", "own")]))
+        side = lambda rows, end: rows.select("band", *(F.col(c).alias(f"{end}_{name}") for c, name in [("node", "node"), ("component", "component"), ("turn", "turn"), ("n_shingles", "size"), ("odd", "odd")]))
         pairs = (
             side(leaders, "a").join(side(placed, "b"), "band")
             .filter((F.col("a_component") != F.col("b_component")) & (F.col("a_turn") < F.col("b_turn")))
