@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewflow.llm.idle import Resting
 from reviewflow.llm.pieces import PIECES, Kept, packed
 from reviewflow.llm.stages import keyed
 from reviewflow.llm.texts import slices
@@ -161,15 +162,11 @@ class ByteBpe:
             yield text
 
 
-_loaded: dict[int, ByteBpe] = {}
+_kept = Resting(ByteBpe)
 
 
-def _bpe(ranks: bytes) -> ByteBpe:
-    key = hash(ranks)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = ByteBpe(ranks)
-    return _loaded[key]
+def _loaded(ranks: bytes):
+    return _kept.use(ranks)
 
 
 def _decoded_digest(bpe: ByteBpe, ids: Iterable[int]) -> str:
@@ -181,25 +178,29 @@ def _decoded_digest(bpe: ByteBpe, ids: Iterable[int]) -> str:
 
 def _round_trip(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _bpe(ranks)
-        for part in slices(batches):
-            ids = [bpe.encode(t or "") for t in part.column("text").to_pylist()]
-            numbers = [memoryview(i).cast("I") for i in ids]
-            offsets = [0]
-            for n in numbers:
-                offsets.append(offsets[-1] + len(n))
-            flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"), part.column("text_key"), pa.array([len(n) for n in numbers], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
-                    pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array([_decoded_digest(bpe, n) for n in numbers], pa.string()),
-                ],
-                ["doc_id", "text_key", "n_tokens", "ids", "ids_sha256", "decoded_sha256"],
-            )
+        with _loaded(ranks) as bpe:
+            for part in slices(batches):
+                yield _round_trips(bpe, part)
 
     return run
 
 
+def _round_trips(bpe: ByteBpe, part: pa.RecordBatch) -> pa.RecordBatch:
+    ids = [bpe.encode(t or "") for t in part.column("text").to_pylist()]
+    numbers = [memoryview(i).cast("I") for i in ids]
+    offsets = [0]
+    for n in numbers:
+        offsets.append(offsets[-1] + len(n))
+    flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
+    return pa.RecordBatch.from_arrays(
+        [
+            part.column("doc_id"), part.column("text_key"), pa.array([len(n) for n in numbers], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
+            pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array([_decoded_digest(bpe, n) for n in numbers], pa.string()),
+        ],
+        ["doc_id", "text_key", "n_tokens", "ids", "ids_sha256", "decoded_sha256"],
+    )
+
+
 def encoded(docs: DataFrame, ranks: str) -> DataFrame:
     """Encode every document by a rank file and decode it again.
 
