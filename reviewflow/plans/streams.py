@@ -313,15 +313,16 @@ FROM dedup GROUP BY ALL"""
 )
 
 
-def stream_dedup_watermark(spark: SparkSession, base_dir: str, records_per_batch: int = 500) -> DataFrame:
+def stream_dedup_watermark(spark: SparkSession, base_dir: str, segments: int = 10) -> DataFrame:
     """Reviews of the streamed topic deduplicated within a five-minute watermark on review time.
 
-    The topic streams in segments, because the watermark that drops late records is the one that the
-    micro-batch before has reached.
+    The topic streams in about ``segments`` micro-batches, because the watermark that drops late
+    records is the one that the micro-batch before has reached.
     """
     use_utc(spark)
     work = new_work_dir(spark, "stream_dedup_watermark")
     feed = read_topic(spark, table_path(base_dir, "review_feed"))
+    records_per_batch = -(-feed.count() // segments) or 1
     records = topic_file_stream(spark, land_topic(feed, f"{work}/segments", records_per_batch), 1)
     deduped = dedup_within_watermark(parse_reviews(records))
     query = (
