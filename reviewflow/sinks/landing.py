@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def land_files(lines: DataFrame, path: str) -> str:
@@ -13,6 +14,10 @@ def land_files(lines: DataFrame, path: str) -> str:
     The rebalance hint lets adaptive execution split a very large landed file
     over several tasks (several Parquet files in its folder) instead of
     writing it from one task.
+
+    File streams take the oldest files first, so every written file gets the
+    time at which its landed file was modified. An object store keeps its own
+    times; there the files come in the order in which they were written.
     """
     (
         lines.select("path", "line_no", "line", "modified")
@@ -22,4 +27,19 @@ def land_files(lines: DataFrame, path: str) -> str:
         .mode("errorifexists")
         .parquet(path)
     )
+    _keep_times(lines.sparkSession, path)
     return path
+
+
+def _keep_times(spark: SparkSession, path: str) -> None:
+    """Set the modification time of each written file, one call per file as in listing the folder."""
+    written = (
+        spark.read.parquet(path)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.max(F.unix_millis("modified")).alias("modified"))
+    )
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for row in written.toLocalIterator():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.file))
+        file.getFileSystem(conf).setTimes(file, row.modified, -1)

@@ -7,7 +7,7 @@ jobs that quarantine bad lines; ``delimited_scan`` reads the files as typed CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.lines import java_trim
@@ -82,20 +82,36 @@ T_STRING_FIELDS = "reviewerID STRING, asin STRING, overall STRING, unixReviewTim
 def file_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream landed text files, oldest first, a bounded number of files per micro-batch.
 
-    Each file is read whole so its lines can be numbered; rating files are
-    bounded in size, and the file source splits no text file either way when
-    it is compressed. Returns ``path, line_no, line, modified``.
+    Only a line feed ends a line. A large file is read in several splits, so no
+    task holds a whole file. Returns ``path, split, line, modified``, where
+    ``split`` is the position in the file at which the line's split starts;
+    ``number_lines`` turns a micro-batch of these rows into numbered lines.
     """
-    whole = (
+    return (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .text(path, wholetext=True)
+        .option("lineSep", "\n")
+        .text(path)
         .select(
             F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").alias("modified"),
-            F.regexp_replace(F.col("value"), r"\n\z", "").alias("body"),
         )
     )
-    return whole.select(
-        "path", "modified", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "modified")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines (``path, line_no, line, modified``) from one batch of ``path, split, line, modified``.
+
+    A split is read in order by one task, so a line's number is its place in
+    the split plus the lines of the file's earlier splits. Those counts are one
+    row per split, which is small enough to broadcast.
+    """
+    placed = lines.withColumn("row", F.monotonically_increasing_id())
+    splits = placed.groupBy("path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(F.broadcast(starts), ["path", "split"]).select(
+        "path", (F.col("row") + F.col("shift") + 1).alias("line_no"), "line", "modified"
+    )

@@ -19,7 +19,7 @@ from reviewflow.operators.catalog import attach_catalog
 from reviewflow.operators.dedup import latest_review
 from reviewflow.operators.parse import judge_records
 from reviewflow.sinks.current_table import CurrentTable
-from reviewflow.sources.files import strip_bom
+from reviewflow.sources.files import file_lines_stream, number_lines, strip_bom
 
 
 class FileBackfill:
@@ -74,8 +74,6 @@ def start_file_backfill(
     Returns the running query; ``FileBackfill.read_quarantine`` and
     ``CurrentTable.read_with_month`` read what it wrote.
     """
-    from reviewflow.sources.files import file_lines_stream
-
     table = CurrentTable(spark, table_path)
     try:
         table.create()
@@ -85,7 +83,7 @@ def start_file_backfill(
     backfill = FileBackfill(spark, table_path, table, catalog_one.persist())
     lines = file_lines_stream(spark, landing_dir, max_files_per_trigger=files_per_batch)
     return (
-        lines.writeStream.foreachBatch(backfill)
+        lines.writeStream.foreachBatch(lambda batch, batch_id: backfill(number_lines(batch), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "60 seconds"}))
         .start()

@@ -15,7 +15,6 @@ from reviewflow.operators.merge import merge_by_review_time
 from reviewflow.operators.parse import parse_reviews
 from reviewflow.operators.ratings import monthly_avg_rating
 from reviewflow.sinks.current_table import CurrentTable
-from reviewflow.sources.files import file_lines_stream
 from reviewflow.sources.topic import topic_file_stream
 from reviewflow.streaming.backfill import FileBackfill
 from reviewflow.streaming.counts import read_monthly_counts, start_monthly_counts
