@@ -300,8 +300,8 @@ def test_snapshots_keep_reviews_of_new_checkpoints_and_of_failed_writes(spark, s
     assert rows() == want
     table.snapshot()
     assert rows() == want
-    number, folder, included = table.latest_snapshot()
-    assert number == 0 and list(included.values()) == [0]
+    newest = table.latest_snapshot()
+    assert newest.number == 0 and list(newest.included.values()) == [0]
     # A new checkpoint counts its batches from 0 again.
     land(spark, landing, 2, SEGMENTS[2])
     stream("second")
@@ -311,7 +311,32 @@ def test_snapshots_keep_reviews_of_new_checkpoints_and_of_failed_writes(spark, s
     stored(spark).limit(1).write.parquet(f"{table.snapshots_path}/rows-died/month=2012-01-01")
     assert rows() == want
     table.snapshot()
-    assert table.latest_snapshot()[0] == 1
+    assert table.latest_snapshot().number == 1
+    assert rows() == want
+
+
+def test_a_snapshot_rewrites_only_months_with_changed_reviews(spark, scratch):
+    days = {"u1": ts(2012, 1, 5), "u2": ts(2012, 2, 5), "u3": ts(2012, 3, 5), "u4": ts(2012, 5, 5)}
+    table = CurrentTable(spark, os.path.join(scratch, "table"))
+    table.create(current_rows(spark, [(user, "m1", day, 3.0, None) for user, day in days.items()]))
+
+    def months(path):
+        return sorted(name[len("month="):] for name in os.listdir(path) if name.startswith("month="))
+
+    def rows():
+        return {r.reviewerID: (r.reviewDateTime.month, r.overall) for r in table.read().collect()}
+
+    assert len(months(table.snapshot())) == 4
+    # One review moves from January to April, which leaves January empty; another only changes in March.
+    table.write_changes(current_rows(spark, [("u1", "m1", ts(2012, 4, 5), 5.0, None), ("u3", "m1", ts(2012, 3, 6), 1.0, None)]), 0)
+    want = {"u1": (4, 5.0), "u2": (2, 3.0), "u3": (3, 1.0), "u4": (5, 3.0)}
+    assert rows() == want
+    assert months(table.snapshot()) == ["2012-03-01", "2012-04-01"]
+    assert rows() == want
+    assert [r.reviewerID for r in table.read("2012-02-01", "2012-02-01").collect()] == ["u2"]
+    assert table.read("2012-01-01", "2012-01-01").count() == 0
+    # Without new change sets there is nothing to write.
+    assert months(table.snapshot()) == []
     assert rows() == want
 
 
