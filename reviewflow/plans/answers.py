@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.operators import ratings
+from reviewflow.operators import films, ratings
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.plans.common import CATALOG_ONE_CTE, MONTHLY_CTE, REPORT_MONTH, tables
 
@@ -310,3 +310,30 @@ SELECT asin, count(*) AS n_months, sum(n_reviews) AS n_reviews,
        round(regr_slope(avg_raw, (year(month) * 12 + month(month)) / 12.0), 6) AS slope_per_year
 FROM monthly GROUP BY asin HAVING count(*) >= 3"""
 )
+
+
+def film_editions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings per film instead of per listing, counting each reviewer once."""
+    catalog = catalog_one_per_asin(tables(spark, base_dir)("movie_meta"))
+    return films.film_editions(_store(spark, base_dir), catalog)
+
+
+FILM_EDITIONS_SQL = (
+    "WITH "
+    + CATALOG_ONE_CTE
+    + r""",
+bare AS (
+  SELECT s.asin, lower(trim(regexp_replace(regexp_replace(replace(c.title, '&amp;', '&'),
+           '(?s)^(.*?[^\t-\r ])([\t-\r ]*(\([^()\[\]]*\)|\[[^()\[\]]*\]))+[\t-\r ]*$', '\1'),
+           '[\t-\r ]+', ' ', 'g'))) AS title
+  FROM (SELECT DISTINCT asin FROM review_store) s LEFT JOIN catalog_one c ON s.asin = c.asin
+),
+listing AS (SELECT asin, min(asin) OVER (PARTITION BY coalesce(nullif(title, ''), chr(1) || asin)) AS film FROM bare),
+latest AS (
+  SELECT film, overall FROM review_store JOIN listing USING (asin)
+  QUALIFY row_number() OVER (PARTITION BY film, reviewerID ORDER BY reviewDateTime DESC, overall DESC) = 1
+),
+rated AS (SELECT film, count(*) AS n_reviewers, round(avg(overall), 6) AS avg_rating FROM latest GROUP BY film)
+SELECT film, listings, n_reviewers, avg_rating
+FROM (SELECT film, list(asin ORDER BY asin) AS listings FROM listing GROUP BY film) JOIN rated USING (film)"""
+)
