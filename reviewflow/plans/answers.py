@@ -69,7 +69,7 @@ mom AS (
 MONTH_OVER_MONTH_SQL = "WITH " + MOM_CTE + " SELECT * FROM mom"
 
 
-def _month_rows_sql(order: str, where: str = "", k: int = 5) -> str:
+def month_rows_sql(order: str, where: str = "", k: int = 5) -> str:
     return f"""
 SELECT * FROM (
   SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY {order}) AS INTEGER) AS rank,
@@ -91,7 +91,7 @@ def top_movies(spark: SparkSession, base_dir: str, month: str = REPORT_MONTH, k:
 TOP_MOVIES_SQL = (
     "WITH "
     + MONTHLY_CTE
-    + f" SELECT rank, asin, avg_rating, n_reviews FROM ({_month_rows_sql(TOP_ORDER_SQL)}) "
+    + f" SELECT rank, asin, avg_rating, n_reviews FROM ({month_rows_sql(TOP_ORDER_SQL)}) "
     + f"WHERE month = DATE '{REPORT_MONTH}'"
 )
 
@@ -104,7 +104,7 @@ def bottom_movies(spark: SparkSession, base_dir: str, month: str = REPORT_MONTH,
 BOTTOM_MOVIES_SQL = (
     "WITH "
     + MONTHLY_CTE
-    + f" SELECT rank, asin, avg_rating, n_reviews FROM ({_month_rows_sql(BOTTOM_ORDER_SQL)}) "
+    + f" SELECT rank, asin, avg_rating, n_reviews FROM ({month_rows_sql(BOTTOM_ORDER_SQL)}) "
     + f"WHERE month = DATE '{REPORT_MONTH}'"
 )
 
@@ -134,7 +134,7 @@ def top_movies_every_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.top_movies_every_month(_store(spark, base_dir))
 
 
-TOP_MOVIES_EVERY_MONTH_SQL = "WITH " + MONTHLY_CTE + _month_rows_sql(TOP_ORDER_SQL)
+TOP_MOVIES_EVERY_MONTH_SQL = "WITH " + MONTHLY_CTE + month_rows_sql(TOP_ORDER_SQL)
 
 
 def bottom_movies_every_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def bottom_movies_every_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.bottom_movies_every_month(_store(spark, base_dir))
 
 
-BOTTOM_MOVIES_EVERY_MONTH_SQL = "WITH " + MONTHLY_CTE + _month_rows_sql(BOTTOM_ORDER_SQL)
+BOTTOM_MOVIES_EVERY_MONTH_SQL = "WITH " + MONTHLY_CTE + month_rows_sql(BOTTOM_ORDER_SQL)
 
 
 def most_improved_every_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,10 +168,10 @@ TOP_BOTTOM_MIN_REVIEWS_SQL = (
     + MONTHLY_CTE
     + f"""
 SELECT 'top' AS question, rank, asin, avg_rating, n_reviews
-FROM ({_month_rows_sql(TOP_ORDER_SQL, "WHERE n_reviews >= 10")}) WHERE month = DATE '{REPORT_MONTH}'
+FROM ({month_rows_sql(TOP_ORDER_SQL, "WHERE n_reviews >= 10")}) WHERE month = DATE '{REPORT_MONTH}'
 UNION ALL
 SELECT 'bottom', rank, asin, avg_rating, n_reviews
-FROM ({_month_rows_sql(BOTTOM_ORDER_SQL, "WHERE n_reviews >= 10")}) WHERE month = DATE '{REPORT_MONTH}'"""
+FROM ({month_rows_sql(BOTTOM_ORDER_SQL, "WHERE n_reviews >= 10")}) WHERE month = DATE '{REPORT_MONTH}'"""
 )
 
 
@@ -220,10 +220,10 @@ MONTHLY_ANSWERS_SQL = (
     + f""",
 ans AS (
   SELECT 'top' AS question, rank, asin, avg_rating AS value, n_reviews
-  FROM ({_month_rows_sql(TOP_ORDER_SQL)}) WHERE month = DATE '{REPORT_MONTH}'
+  FROM ({month_rows_sql(TOP_ORDER_SQL)}) WHERE month = DATE '{REPORT_MONTH}'
   UNION ALL
   SELECT 'bottom', rank, asin, avg_rating, n_reviews
-  FROM ({_month_rows_sql(BOTTOM_ORDER_SQL)}) WHERE month = DATE '{REPORT_MONTH}'
+  FROM ({month_rows_sql(BOTTOM_ORDER_SQL)}) WHERE month = DATE '{REPORT_MONTH}'
   UNION ALL
   SELECT 'improved', rank, asin, delta, n_reviews FROM ({IMPROVED_ROWS}) WHERE month = DATE '{REPORT_MONTH}'
 )

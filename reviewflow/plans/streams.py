@@ -15,6 +15,7 @@ from reviewflow.operators import ratings
 from reviewflow.operators.audit import PARTITION_KEY, merged_ranges, resume_offsets
 from reviewflow.operators.catalog import catalog_one_per_asin
 from reviewflow.operators.parse import parse_reviews
+from reviewflow.operators.revisions import answer_changes, every_month_answers
 from reviewflow.plans.common import (
     CATALOG_ONE_CTE,
     REPORT_MONTH,
@@ -24,7 +25,7 @@ from reviewflow.plans.common import (
     tables,
 )
 from reviewflow.plans.files import FILE_JUDGED_CTE
-from reviewflow.plans.answers import with_titles
+from reviewflow.plans.answers import BOTTOM_ORDER_SQL, IMPROVED_ROWS, MOM_CTE, TOP_ORDER_SQL, month_rows_sql, with_titles
 from reviewflow.schemas import FILE_LINE
 from reviewflow.session import new_work_dir, use_utc
 from reviewflow.sinks.current_table import CurrentTable
@@ -209,6 +210,44 @@ SELECT r.rank, r.asin, r.avg_rating, r.n_reviews, c.title FROM r LEFT JOIN catal
 )
 
 
+def answer_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the topic, publish the answers of every month it changes, and return the changes.
+
+    Answers are a few rows per month, so they are kept in the work folder while both sides are compared.
+    """
+    t = tables(spark, base_dir)
+    work = new_work_dir(spark, "answer_revisions")
+    table, _ = _run_ingest(spark, base_dir, "answer_revisions")
+    every_month_answers(table.read()).write.parquet(f"{work}/new")
+    new = spark.read.parquet(f"{work}/new")
+    answer_changes(every_month_answers(t("review_store")), new).write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    changed = new.join(changes.select("month").distinct(), "month", "left_semi")
+    changed.hint("rebalance", "month").write.partitionBy("month").parquet(f"{work}/published")
+    return with_titles(changes, t("movie_meta")).select(
+        "question", "month", "asin", "title", "old_rank", "new_rank", "old_value", "new_value"
+    )
+
+
+_ANSWERS_SQL = f"""(
+  WITH {MOM_CTE}
+  SELECT 'top' AS question, month, asin, rank, avg_rating AS value FROM ({month_rows_sql(TOP_ORDER_SQL)})
+  UNION ALL SELECT 'bottom', month, asin, rank, avg_rating FROM ({month_rows_sql(BOTTOM_ORDER_SQL)})
+  UNION ALL SELECT 'improved', month, asin, rank, delta FROM ({IMPROVED_ROWS})
+)"""
+
+ANSWER_REVISIONS_SQL = (
+    "WITH "
+    + current_after_cte()
+    + f""",
+old_answers AS {_ANSWERS_SQL},
+new_answers AS {_ANSWERS_SQL.replace("FROM review_store", "FROM current")}
+SELECT question, month, asin, c.title, o.rank AS old_rank, n.rank AS new_rank, o.value AS old_value, n.value AS new_value
+FROM old_answers o FULL JOIN new_answers n USING (question, month, asin) LEFT JOIN catalog_one c USING (asin)
+WHERE o.rank IS DISTINCT FROM n.rank OR o.value IS DISTINCT FROM n.value"""
+)
+
+
 # Landed files per micro-batch in the backfill.
 FILES_PER_BATCH = 8
 
