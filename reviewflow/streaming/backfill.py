@@ -36,12 +36,11 @@ class FileBackfill:
         return f"{self.work_path}/quarantine"
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        if lines.isEmpty():
-            return
-        lines = lines.persist()
+        prepared = lines.withColumn("text", strip_bom(F.col("line")))
+        judged = judge_records(prepared, value_col="text", keep=["path", "line_no", "line"]).persist()
         try:
-            prepared = lines.withColumn("text", strip_bom(F.col("line")))
-            judged = judge_records(prepared, value_col="text", keep=["path", "line_no", "line"])
+            if judged.isEmpty():
+                return
             attempt = f"batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
             rejects = judged.filter(F.col("reason").isNotNull()).select(
                 "path", "line_no", "line", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -54,7 +53,7 @@ class FileBackfill:
             )
             self.table.write_changes(attach_catalog(latest_review(valid), self.catalog), batch_id)
         finally:
-            lines.unpersist()
+            judged.unpersist()
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.quarantine_path}/*/*").dropDuplicates(["path", "line_no"])

@@ -411,3 +411,33 @@ def test_segments_out_of_offset_order_lose_nothing_over_restarts(spark, scratch)
         start_ingest(records, ingest, os.path.join(scratch, f"checkpoint-{run}"), RUN_TO_END).awaitTermination()
     assert {r.reviewerID for r in table.read().collect()} == {f"r{k}" for k in [0, 1, 2, 3, 4, 5, 6, 7, 100, 101, 102, 103]}
     assert sum(r.records for r in ingest.read_commits().collect()) == 12
+
+
+def batches_of(scratch, records, name):
+    """Number of records in each micro-batch of a stream that runs to its end."""
+    sizes = []
+    query = records.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query.option("checkpointLocation", os.path.join(scratch, name)).trigger(**RUN_TO_END).start().awaitTermination()
+    return sizes
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    from reviewflow.sources.topic import segmented_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(3):
+        land(spark, landing, i, SEGMENTS[i])
+    assert batches_of(scratch, topic_file_stream(spark, landing, max_bytes_per_trigger=1 << 20), "bytes") == [12]
+    assert sorted(batches_of(scratch, segmented_stream(spark, landing, 2), "segments")) == [4, 8]
+
+
+def test_a_change_set_has_few_files_and_reads_beside_one_split_by_month(spark, scratch):
+    table = CurrentTable(spark, os.path.join(scratch, "table")).create()
+    months = current_rows(spark, [(f"u{i}", "m1", ts(2000 + i // 12, i % 12 + 1, 5), 3.0, None) for i in range(120)])
+    written = table.write_changes(months.repartition(60), 0)
+    files = [name for _, _, names in os.walk(written) for name in names if name.endswith(".parquet")]
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    split = current_rows(spark, [("v1", "m1", ts(2012, 1, 5), 3.0, None)])
+    split.write.parquet(f"{table.changes_path}/run=direct-split/batch_id=0/attempt=x/month=2012-01-01")
+    assert table.read().count() == 121
