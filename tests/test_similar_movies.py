@@ -7,7 +7,7 @@ import random
 import pytest
 
 from reviewflow.operators.history import as_of, review_versions
-from reviewflow.operators.similar import also_reviewed, recommendations
+from reviewflow.operators.similar import also_reviewed, numbered_movies, recommendations
 from tests.rows import ts
 
 
@@ -41,3 +41,9 @@ def test_versions_and_the_state_at_a_moment(spark):
     assert {(r.id, r.version, r.overall, r.valid_to is None) for r in versions.collect()} == {("a", 1, 4.0, False), ("a", 2, 4.0, True), ("b", 1, 1.0, True)}
     assert {(r.id, r.version) for r in as_of(versions, ts(2012, 2, 15)).collect()} == {("a", 1), ("b", 1)}
     assert {(r.id, r.version) for r in as_of(versions, ts(2012, 3, 1)).collect()} == {("a", 2), ("b", 1)}
+
+
+def test_movie_numbers_ascend_with_the_codes(spark):
+    codes = [f"m{i * 37 % 101}" for i in range(101)] + ["é", "Z", "m1"]
+    rows = numbered_movies(spark.createDataFrame([(c,) for c in codes], "asin string")).collect()
+    assert [r.asin for r in sorted(rows, key=lambda r: r.movie)] == sorted(set(codes))
