@@ -441,3 +441,30 @@ def test_a_change_set_has_few_files_and_reads_beside_one_split_by_month(spark, s
     split = current_rows(spark, [("v1", "m1", ts(2012, 1, 5), 3.0, None)])
     split.write.parquet(f"{table.changes_path}/run=direct-split/batch_id=0/attempt=x/month=2012-01-01")
     assert table.read().count() == 121
+
+
+def test_readers_share_an_ingest_and_number_their_batches_in_turn(spark, scratch):
+    from reviewflow.sinks.topic import land_topic
+    from reviewflow.sources.topic import reader_streams
+
+    lines = [f"r{k},m{k % 3},4.0,1354320000" for k in range(40)]
+    records = topic_records(spark, lines)
+    # Else so few records would share one partition, and so one reader.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landed = land_topic(records.unionByName(records), f"{scratch}/landed", 5, readers=3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    streams = reader_streams(spark, landed)
+    assert len(streams) > 1
+    table = CurrentTable(spark, f"{scratch}/table").create()
+    ingest = ReviewIngest(spark, scratch, catalog_one_per_asin(catalog(spark)), table_sink(table), small_batches=True)
+    running = [
+        start_ingest(part.coalesce(1), ingest, f"{scratch}/checkpoint-{k}", RUN_TO_END, k, len(streams)) for k, part in enumerate(streams)
+    ]
+    for query in running:
+        query.awaitTermination()
+    assert sorted(map(tuple, table.read().collect())) == expected_table(spark, stored(spark).limit(0), lines)
+    log = ingest.read_commits().groupBy("batch_id").agg(F.count_distinct("stream_id").alias("streams"), F.sum("records").alias("records")).collect()
+    assert all(r.streams == 1 and r.records <= 5 for r in log)
+    assert sum(r.records for r in log) == 80
