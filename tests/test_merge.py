@@ -11,7 +11,7 @@ from reviewflow.operators import merge, ratings
 from reviewflow.operators.catalog import attach_catalog, catalog_one_per_asin, enrich_reviews
 from reviewflow.operators.dedup import dedup_reviews, latest_review
 from reviewflow.schemas import CURRENT_COLUMNS
-from tests.rows import current_rows, ts
+from tests.rows import current_rows, plan_text, ts
 
 # Rows in these tests are made up.
 REVIEW = "reviewerID string, asin string, overall double, unixReviewTime bigint"
@@ -197,3 +197,16 @@ def test_consumer_lag_blocks_match_direct_count(spark):
             assert end == max(distinct[p]) + 1
             assert pending == len([o for o in distinct[p] if committed is None or o >= committed])
         assert len(got) == 6
+
+
+def test_a_month_of_the_current_table_reads_only_what_can_decide_it(spark, scratch):
+    from reviewflow.sinks.current_table import CurrentTable
+
+    days = {"u1": ts(2012, 1, 5), "u2": ts(2012, 2, 5), "u3": ts(2012, 3, 5), "u4": ts(2012, 2, 7)}
+    table = CurrentTable(spark, f"{scratch}/table").create(current_rows(spark, [(u, "m1", day, 3.0, None) for u, day in days.items()]))
+    # u1 moves into February, u2 out of it, and an older version of u4's review changes nothing.
+    changes = [("u1", "m1", ts(2012, 2, 9), 5.0, None), ("u2", "m1", ts(2012, 3, 1), 1.0, None), ("u4", "m1", ts(2012, 1, 1), 1.0, None)]
+    table.write_changes(current_rows(spark, changes), 0)
+    month = table.read("2012-02-01", "2012-02-01", columns=["reviewerID", "overall"])
+    assert sorted(map(tuple, month.collect())) == [("u1", 5.0), ("u4", 3.0)]
+    assert "description" not in plan_text(month)
