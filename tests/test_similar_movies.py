@@ -8,7 +8,7 @@ import pytest
 
 from reviewflow.operators.history import as_of, review_versions
 from reviewflow.operators.similar import also_reviewed, numbered_movies, recommendations
-from tests.rows import ts
+from tests.rows import plan_text, ts
 
 
 def brute(rows, k=10):
@@ -47,3 +47,12 @@ def test_movie_numbers_ascend_with_the_codes(spark):
     codes = [f"m{i * 37 % 101}" for i in range(101)] + ["é", "Z", "m1"]
     rows = numbered_movies(spark.createDataFrame([(c,) for c in codes], "asin string")).collect()
     assert [r.asin for r in sorted(rows, key=lambda r: r.movie)] == sorted(set(codes))
+
+
+def test_recommendations_are_dealt_by_reviewer_once(spark):
+    reviews = spark.createDataFrame([("a", "m1", 5.0), ("b", "m1", 4.0), ("b", "m2", 1.0)], "reviewerID string, asin string, overall double")
+    similar = spark.createDataFrame([("m1", "m2", 0.5), ("m1", "m3", 0.25)], "asin string, other_asin string, similarity double")
+    found = recommendations(reviews, similar)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "m2", 0.5), ("a", 2, "m3", 0.25), ("b", 1, "m3", 0.25)]
+    # One exchange finds the distinct liked movies, the other serves everything after them.
+    assert plan_text(found).count("Arguments: hashpartitioning(reviewerID") == 2
