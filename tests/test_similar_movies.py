@@ -53,6 +53,7 @@ def test_recommendations_are_dealt_by_reviewer_once(spark):
     reviews = spark.createDataFrame([("a", "m1", 5.0), ("b", "m1", 4.0), ("b", "m2", 1.0)], "reviewerID string, asin string, overall double")
     similar = spark.createDataFrame([("m1", "m2", 0.5), ("m1", "m3", 0.25)], "asin string, other_asin string, similarity double")
     found = recommendations(reviews, similar)
+    plan = plan_text(found)
     assert sorted(map(tuple, found.collect())) == [("a", 1, "m2", 0.5), ("a", 2, "m3", 0.25), ("b", 1, "m3", 0.25)]
     # One exchange finds the distinct liked movies, the other serves everything after them.
-    assert plan_text(found).count("Arguments: hashpartitioning(reviewerID") == 2
+    assert plan.count("Arguments: hashpartitioning(reviewerID") == 2
